@@ -26,15 +26,14 @@ def quality_flags(raw: DataFrame) -> DataFrame:
     )
 
 
-def day_quality(raw: DataFrame) -> DataFrame:
-    """Per (symbol, date): delivered rows, distinct rows, distinct versions and the counters.
-
-    Copies collapse in a partial aggregation before any shuffle, so a key
-    delivered many times costs one row per task.
-    """
-    flags = quality_flags(raw)
-    distinct_rows = flags.groupBy("symbol", "date", "loaded_at", "close_price", "sector").agg(
+def distinct_row_counts(raw: DataFrame) -> DataFrame:
+    """Deliveries and counters per distinct raw row; copies collapse map-side before the shuffle."""
+    return quality_flags(raw).groupBy("symbol", "date", "loaded_at", "close_price", "sector").agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in QUALITY_COUNTERS])
+
+
+def day_quality(distinct_rows: DataFrame) -> DataFrame:
+    """Per (symbol, date): delivered rows, distinct rows, distinct versions and the counters."""
     return distinct_rows.groupBy("symbol", "date").agg(
         F.sum("rows").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -59,7 +58,7 @@ def symbol_quality(days: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def price_quality_report(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """Raw rows, invalid prices by reason, corrected days, late and repeated rows per symbol."""
-    return symbol_quality(day_quality(raw), metadata)
+    return symbol_quality(day_quality(distinct_row_counts(raw)), metadata)
 
 
 PRICE_QUALITY_REPORT_SQL = with_clean("""

@@ -42,24 +42,24 @@ def price_reject_reason(price: str = "close_price"):
     )
 
 
-def ingest_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One valid closing price per (symbol, date); the latest valid delivery wins.
+def price_versions(raw: DataFrame) -> DataFrame:
+    """One row per delivered version ``(symbol, date, loaded_at)``, copies collapsed.
 
-    ``versions`` counts the distinct ``loaded_at`` values delivered for the
-    key, valid or not.  Symbol and sector stay exactly as delivered.
-    Returns ``(clean, quarantine)``.
+    ``v`` is the version's (price, sector) when its price is valid, and
+    ``valid_at`` its ``loaded_at`` in that case (else null).
     """
     reason = price_reject_reason()
-    quarantine = raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     valid_at = F.when(reason.isNull(), F.col("loaded_at"))
-    # Collapse copies first: a copy shares (symbol, date, loaded_at) with the
-    # row it repeats, so this level also yields the distinct versions.
-    per_version = raw.groupBy("symbol", "date", "loaded_at").agg(
+    return raw.groupBy("symbol", "date", "loaded_at").agg(
         F.max_by(F.struct("close_price", "sector"), valid_at).alias("v"),
         F.max(valid_at).alias("valid_at"),
     )
-    clean = (
-        per_version.groupBy("symbol", "date")
+
+
+def winners_from_versions(versions: DataFrame) -> DataFrame:
+    """Clean price rows from version rows: latest valid version wins; ``versions`` counts all."""
+    return (
+        versions.groupBy("symbol", "date")
         .agg(
             F.count("*").alias("versions"),
             F.max_by(F.struct("v", "loaded_at"), "valid_at").alias("w"),
@@ -74,7 +74,22 @@ def ingest_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.col("versions").cast("bigint").alias("versions"),
         )
     )
-    return clean, quarantine
+
+
+def quarantine_prices(raw: DataFrame) -> DataFrame:
+    """Unusable price rows with their ``reason``."""
+    return raw.withColumn("reason", price_reject_reason()).filter(F.col("reason").isNotNull())
+
+
+def ingest_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One valid closing price per (symbol, date); the latest valid delivery wins.
+
+    ``versions`` counts the distinct ``loaded_at`` values delivered for the
+    key, valid or not.  Symbol and sector stay exactly as delivered.  Copies
+    share (symbol, date, loaded_at), so collapsing them first also yields
+    the distinct versions.  Returns ``(clean, quarantine)``.
+    """
+    return winners_from_versions(price_versions(raw)), quarantine_prices(raw)
 
 
 def ingest_returns(raw: DataFrame) -> DataFrame:
