@@ -56,8 +56,11 @@ def guarded_corr(y: str | Column, x: str | Column) -> Column:
     syy = F.regr_syy(y, x)
     sxy = F.regr_sxy(y, x)
     ok = (F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0)
-    r = F.when(ok, sxy / F.sqrt(sxx * syy))
-    # Clamp the rounding overshoot of |r| just above one.
+    return F.when(ok, clamp_unit(sxy / F.sqrt(sxx * syy)))
+
+
+def clamp_unit(r: Column) -> Column:
+    """Clamp the rounding overshoot of a correlation just outside [-1, 1]."""
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 

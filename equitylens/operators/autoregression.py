@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equitylens.operators.returns import by_symbol, difference_expr
 from equitylens.functions.shipping import ship_by_value
@@ -39,7 +40,7 @@ def solve_min_norm(gram: np.ndarray, xty: np.ndarray, tol: float = RANK_TOL) ->
     return v @ (inv * (v.T @ xty))
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _solve_udf(gram_upper: pd.Series, xty: pd.Series) -> pd.Series:
     out = []
     for g, b in zip(gram_upper, xty):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equitylens.functions.columns import guarded_corr
+from equitylens.functions.columns import clamp_unit, guarded_corr
 from equitylens.sources.ingest import FACTORS, with_clean
 from equitylens.operators.panel import MACRO_JOIN_CTE_SQL
 from equitylens.operators.sectors import factor_correlation_sql
@@ -129,11 +129,8 @@ def pair_correlation(stats: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
     cbb = F.col("sbb") - F.col("sb") * F.col("sb") / n
     cab = F.col("sab") - F.col("sa") * F.col("sb") / n
     ok = (F.col("n") >= 2) & (caa > rel_tol * F.col("saa")) & (cbb > rel_tol * F.col("sbb"))
-    r = F.when(ok, cab / F.sqrt(caa * cbb))
-    r = F.when(F.col("symbol_a") == F.col("symbol_b"), F.when(ok, F.lit(1.0))).otherwise(r)
-    return stats.select("symbol_a", "symbol_b",
-                        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("correlation"),
-                        F.col("n").alias("n_dates"))
+    r = F.when(F.col("symbol_a") == F.col("symbol_b"), F.lit(1.0)).otherwise(clamp_unit(cab / F.sqrt(caa * cbb)))
+    return stats.select("symbol_a", "symbol_b", F.when(ok, r).alias("correlation"), F.col("n").alias("n_dates"))
 
 
 def cross_asset_correlation(members: DataFrame, returns: DataFrame, block_size: int = 256,
