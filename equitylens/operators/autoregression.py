@@ -47,10 +47,15 @@ def _solve_udf(gram_upper: pd.Series, xty: pd.Series) -> pd.Series:
         if g is None or b is None:
             out.append(None)
             continue
+        g = np.asarray(g, dtype=float)
         b = np.asarray(b, dtype=float)
+        if not (np.isfinite(g).all() and np.isfinite(b).all()):
+            # No complete design row: the moment sums are null, there is nothing to solve.
+            out.append(None)
+            continue
         k = len(b)
         m = np.zeros((k, k))
-        for (i, j), val in zip(_gram_pairs(k), np.asarray(g, dtype=float)):
+        for (i, j), val in zip(_gram_pairs(k), g):
             m[i, j] = m[j, i] = val
         out.append(solve_min_norm(m, b).tolist())
     return pd.Series(out)
@@ -141,7 +146,7 @@ def fit_models(prices: DataFrame, p: int = 2, d: int = 1) -> DataFrame:
     return agg.select(
         "symbol", F.lit(p).cast("int").alias("p"), F.lit(d).cast("int").alias("d"), "n_obs",
         fitted.alias("is_fitted"),
-        F.when(fitted, _solve_udf("gram", "xty")).alias("coefficients"),
+        _solve_udf(F.when(fitted, F.col("gram")), F.when(fitted, F.col("xty"))).alias("coefficients"),
         F.col("state.hist").alias("hist"), F.col("state.levels").alias("levels"),
     )
 

@@ -169,6 +169,19 @@ def test_ar_rank_deficient_and_short(spark):
     assert col(ar.ar_forecast(price_frame(spark, SERIES[:8]), steps=2), "forecast", "step") == [None, None]
 
 
+def test_ar_series_without_design_rows_beside_fitted_ones(spark):
+    # Two and three prices give no complete design row; they sit in the same batch as a fitted series.
+    frames = [price_frame(spark, SERIES, "LONG"), price_frame(spark, [10, 11], "TWO"),
+              price_frame(spark, [10, 11, 12], "THREE"), price_frame(spark, [5.0], "ONE")]
+    prices = frames[0].unionByName(frames[1]).unionByName(frames[2]).unionByName(frames[3])
+    models = {r.symbol: r for r in ar.ar_fit(prices).collect()}
+    assert models["LONG"].is_fitted and len(models["LONG"].coefficients) == 3
+    for short in ("TWO", "THREE", "ONE"):
+        assert not models[short].is_fitted and models[short].coefficients is None and models[short].n_obs == 0
+    fc = ar.ar_forecast(prices, steps=2).filter("symbol = 'TWO'")
+    assert col(fc, "forecast", "step") == [None, None]
+
+
 def test_second_order_integration(spark):
     squares = price_frame(spark, [i * i for i in range(1, 11)])
     fc = ar.ar_forecast(squares, steps=2, p=0, d=2)
