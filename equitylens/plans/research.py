@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from equitylens.operators import backtest, correlation, diagnostics, monthly, panel, risk, sectors, smoothing
 from equitylens.operators.autoregression import fit_models, forecast_expr, ar_forecast
 from equitylens.sources.csv_io import count_csv_rows, write_csv_replace
-from equitylens.sources.ingest import watch_list_members
+from equitylens.sources.ingest import watch_list_members, with_clean
 
 MARKET_ANALYSES = ("rolling_volatility", "sector_daily_returns", "extreme_days", "sector_cumulative_returns",
                    "vol_regime", "macro_join", "monthly_performance", "drawdown")
@@ -193,3 +193,60 @@ def research_results(prices: DataFrame, returns: DataFrame, metadata: DataFrame,
         "drawdown": analyses["drawdown"],
         "forecast_summary": forecast_summary(series_analysis(prices, returns)),
     }
+
+
+def _sub(sql: str) -> str:
+    """A complete DuckDB statement used as a subquery of another."""
+    return f"({sql}\n)"
+
+
+def _counts_sql(statements: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS result_name, (SELECT count(*) FROM {_sub(sql)})::BIGINT AS row_count"
+        for name, sql in statements.items())
+
+
+# DuckDB statements of what the composite jobs return, built from the statements of their parts.
+MARKET_ANALYTICS_SQL = _counts_sql({
+    "rolling_volatility": risk.ROLLING_VOLATILITY_SQL,
+    "sector_daily_returns": sectors.SECTOR_DAILY_RETURNS_SQL,
+    "extreme_days": risk.EXTREME_DAYS_SQL,
+    "sector_cumulative_returns": sectors.SECTOR_CUMULATIVE_RETURNS_SQL,
+    "vol_regime": risk.VOL_REGIME_SQL,
+    "macro_join": panel.MACRO_JOIN_SQL,
+    "monthly_performance": monthly.MONTHLY_PERFORMANCE_SQL,
+    "drawdown": risk.DRAWDOWN_SQL,
+})
+
+EXPORT_RESULTS_CSV_SQL = _counts_sql({
+    "sector_performance": sectors.SECTOR_PERFORMANCE_SQL,
+    "macro_correlation": correlation.MACRO_CORRELATION_SQL,
+    "monthly_performance": monthly.MONTHLY_PERFORMANCE_SQL,
+    "drawdown": risk.DRAWDOWN_SQL,
+    "forecast_summary": with_clean("SELECT DISTINCT symbol FROM clean_prices"),
+})
+
+RESEARCH_REPORT_FIGURES_SQL = f"""
+SELECT 'regime_pct:' || vol_regime AS name, NULL::VARCHAR AS label, pct AS value
+FROM {_sub(risk.REGIME_DISTRIBUTION_SQL)}
+UNION ALL
+SELECT CASE WHEN kind = 'BEST' THEN 'best_month_pct' ELSE 'worst_month_pct' END,
+       symbol || ' ' || year_month, monthly_return_pct
+FROM {_sub(monthly.BEST_WORST_MONTH_SQL)}
+UNION ALL
+SELECT * FROM (SELECT 'best_sector_sharpe', sector, sharpe FROM {_sub(sectors.SECTOR_PERFORMANCE_SQL)}
+               ORDER BY sharpe DESC, sector LIMIT 1)"""
+
+WATCHLIST_RISK_REPORT_SQL = with_clean(f"""
+SELECT m.list_id, m.symbol, lp.close_price AS last_price, dd.max_drawdown, rv.rolling_vol, ew.ewma_vol,
+       hv.high_vol_pct
+FROM members m
+LEFT JOIN (SELECT symbol, close_price FROM {_sub(panel.LAST_PRICE_SQL)}) lp USING (symbol)
+LEFT JOIN (SELECT symbol, min(drawdown_pct) AS max_drawdown FROM {_sub(risk.DRAWDOWN_SQL)} GROUP BY symbol) dd
+  USING (symbol)
+LEFT JOIN (SELECT symbol, arg_max(rolling_vol_ann, date) AS rolling_vol FROM {_sub(risk.ROLLING_VOLATILITY_SQL)}
+           GROUP BY symbol) rv USING (symbol)
+LEFT JOIN (SELECT symbol, arg_max(ewma_vol, date) AS ewma_vol FROM {_sub(smoothing.EWMA_VOLATILITY_SQL)}
+           GROUP BY symbol) ew USING (symbol)
+LEFT JOIN (SELECT symbol, high_vol_pct FROM {_sub(risk.REGIME_SUMMARY_SQL)}) hv USING (symbol)
+WHERE m.symbol IN (SELECT symbol FROM clean_prices UNION SELECT symbol FROM clean_returns)""")
