@@ -15,6 +15,7 @@ from equitylens.operators import (autoregression, backtest, correlation, diagnos
                                   returns as rets, risk, sectors, smoothing)
 from equitylens.plans import research
 from equitylens.sources import csv_io, ingest, tables
+from equitylens.sources.ingest import with_clean
 from equitylens.sources.storage import job_dir
 
 
@@ -121,6 +122,12 @@ def unpivot_panel(spark: SparkSession, base: str, list_id: int | None = None) ->
     return panel.unpivot_panel(wide, "close_price")
 
 
+# The round trip gives back the clean prices of the list's members (DuckDB statement).
+UNPIVOT_PANEL_SQL = with_clean("""
+SELECT date, symbol, close_price FROM clean_prices
+WHERE symbol IN (SELECT symbol FROM members WHERE list_id = (SELECT min(list_id) FROM members))""")
+
+
 # Returns, risk and sectors --------------------------------------------------------------------------------
 
 def log_returns(spark: SparkSession, base: str) -> DataFrame:
