@@ -46,7 +46,9 @@ def select_symbols(members: DataFrame, returns: DataFrame) -> DataFrame:
 def drop_missing(members: DataFrame, returns: DataFrame) -> DataFrame:
     """Per list, only the dates on which every member with any return has a non-null one."""
     sel = select_symbols(members, returns)
-    n_members = sel.groupBy("list_id").agg(F.count_distinct("symbol").alias("_m"))
+    # Members are distinct per list: count them against the symbols having returns, not over the joined rows.
+    having = members.join(returns.select("symbol").distinct(), "symbol", "left_semi")
+    n_members = having.groupBy("list_id").agg(F.count(F.lit(1)).alias("_m"))
     present = sel.filter(F.col("log_return").isNotNull())
     complete = (
         present.groupBy("list_id", "date").agg(F.count(F.lit(1)).alias("_c"))

@@ -145,7 +145,7 @@ def research_report_figures(distribution: DataFrame, best_worst: DataFrame, perf
 
 def watchlist_risk_report(lists: DataFrame, prices: DataFrame, returns: DataFrame) -> DataFrame:
     """One risk row per (list, member) for members with clean prices or returns."""
-    known = prices.select("symbol").union(returns.select("symbol")).distinct()
+    known = prices.select("symbol").distinct().join(returns.select("symbol").distinct(), "symbol", "full_outer")
     members = watch_list_members(lists).join(known, "symbol", "left_semi")
     last = panel.last_price(prices).select("symbol", F.col("close_price").alias("last_price"))
     dd = risk.drawdown(prices).groupBy("symbol").agg(F.min("drawdown_pct").alias("max_drawdown"))

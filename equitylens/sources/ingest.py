@@ -4,8 +4,14 @@ The five raw tables arrive dirty: repeated deliveries, corrections, late
 rows, NaN and non-positive values, untrimmed sector names.  Each
 ``ingest_*`` function returns the clean table (and, where rows can be
 unusable, a quarantine table with a ``reason`` column).  Every rule is a
-grouping on the logical key with map-side partial aggregation, so a key
-delivered many times is collapsed before the shuffle.
+grouping on the logical key.
+
+The per-symbol feeds are hash-partitioned by ``symbol`` once, before their
+ingest aggregation.  That one exchange serves the ``(symbol, date)``
+grouping of the ingest rule and every later per-symbol window, aggregate
+or ``(symbol, date)`` join over the clean table, instead of a shuffle for
+each.  Repeated deliveries are rare (about one row in a hundred), so the
+map-side collapse this gives up would save little.
 """
 
 from __future__ import annotations
@@ -33,6 +39,11 @@ def read_raw(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -
     return spark.read.format(fmt).load(f"{base}/{table}.{fmt}").select(*cols)
 
 
+def by_symbol_partitions(raw: DataFrame) -> DataFrame:
+    """Hash-partition feed rows by symbol, the key of every later per-symbol operator."""
+    return raw.repartition("symbol")
+
+
 def price_reject_reason(price: str = "close_price"):
     c = F.col(price)
     return (
@@ -89,12 +100,13 @@ def ingest_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     share (symbol, date, loaded_at), so collapsing them first also yields
     the distinct versions.  Returns ``(clean, quarantine)``.
     """
-    return winners_from_versions(price_versions(raw)), quarantine_prices(raw)
+    return winners_from_versions(price_versions(by_symbol_partitions(raw))), quarantine_prices(raw)
 
 
 def ingest_returns(raw: DataFrame) -> DataFrame:
     """One return per (symbol, date); NaN read as missing, null rows kept."""
-    return raw.groupBy("date", "symbol").agg(F.max(nan_to_null("log_return")).alias("log_return"))
+    return by_symbol_partitions(raw).groupBy("date", "symbol").agg(
+        F.max(nan_to_null("log_return")).alias("log_return"))
 
 
 def ingest_volume(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +117,7 @@ def ingest_volume(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     negative = F.col("volume") < 0
     quarantine = raw.filter(negative).withColumn("reason", F.lit("negative_volume"))
     clean = (
-        raw.filter(F.col("volume").isNull() | ~negative)
+        by_symbol_partitions(raw.filter(F.col("volume").isNull() | ~negative))
         .groupBy("date", "symbol")
         .agg(F.max("volume").cast("bigint").alias("volume"))
     )

@@ -254,3 +254,12 @@ def test_ingest_prices_rules(spark):
     assert got["AAA"].close_price == 11.0 and got["AAA"].versions == 3
     assert got["ccc"].sector is None
     assert sorted(r.reason for r in bad.collect()) == ["nan_price", "non_positive_price", "null_price"]
+
+
+def test_keyed_union_groups_each_key_once(spark):
+    from equitylens.functions.frames import union_by_key
+    # Two inputs hash-partitioned by the key, of very different sizes, so their shuffle reads coalesce differently.
+    big = spark.range(200_000).select((F.col("id") % 50).alias("k")).repartition("k").groupBy("k").count()
+    small = spark.range(50).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("count")).repartition("k")
+    counts = union_by_key([big, small], "k").groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert len(counts) == 50 and {r.n for r in counts} == {2}
