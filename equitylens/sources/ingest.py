@@ -6,12 +6,12 @@ rows, NaN and non-positive values, untrimmed sector names.  Each
 unusable, a quarantine table with a ``reason`` column).  Every rule is a
 grouping on the logical key.
 
-The per-symbol feeds are hash-partitioned by ``symbol`` once, before their
-ingest aggregation.  That one exchange serves the ``(symbol, date)``
-grouping of the ingest rule and every later per-symbol window, aggregate
-or ``(symbol, date)`` join over the clean table, instead of a shuffle for
-each.  Repeated deliveries are rare (about one row in a hundred), so the
-map-side collapse this gives up would save little.
+Repeated deliveries collapse map-side before any shuffle (a partial
+aggregation on the copy key), so even a hot group of copies ships at most
+one row per input partition.  The collapsed price versions are then
+hash-partitioned by ``symbol`` once: that exchange serves the
+``(symbol, date)`` winner selection and every later per-symbol window,
+aggregate or ``(symbol, date)`` join over the clean prices.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ def read_raw(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -
     return spark.read.format(fmt).load(f"{base}/{table}.{fmt}").select(*cols)
 
 
-def by_symbol_partitions(raw: DataFrame) -> DataFrame:
-    """Hash-partition feed rows by symbol, the key of every later per-symbol operator."""
-    return raw.repartition("symbol")
+def by_symbol_partitions(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by symbol, the key of every later per-symbol operator."""
+    return df.repartition("symbol")
 
 
 def price_reject_reason(price: str = "close_price"):
@@ -100,13 +100,12 @@ def ingest_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     share (symbol, date, loaded_at), so collapsing them first also yields
     the distinct versions.  Returns ``(clean, quarantine)``.
     """
-    return winners_from_versions(price_versions(by_symbol_partitions(raw))), quarantine_prices(raw)
+    return winners_from_versions(by_symbol_partitions(price_versions(raw))), quarantine_prices(raw)
 
 
 def ingest_returns(raw: DataFrame) -> DataFrame:
     """One return per (symbol, date); NaN read as missing, null rows kept."""
-    return by_symbol_partitions(raw).groupBy("date", "symbol").agg(
-        F.max(nan_to_null("log_return")).alias("log_return"))
+    return raw.groupBy("date", "symbol").agg(F.max(nan_to_null("log_return")).alias("log_return"))
 
 
 def ingest_volume(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,7 +116,7 @@ def ingest_volume(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     negative = F.col("volume") < 0
     quarantine = raw.filter(negative).withColumn("reason", F.lit("negative_volume"))
     clean = (
-        by_symbol_partitions(raw.filter(F.col("volume").isNull() | ~negative))
+        raw.filter(F.col("volume").isNull() | ~negative)
         .groupBy("date", "symbol")
         .agg(F.max("volume").cast("bigint").alias("volume"))
     )
