@@ -339,9 +339,18 @@ def watchlist_risk_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_results_csv(spark: SparkSession, base: str) -> DataFrame:
-    results = research.research_results(_prices(spark, base), _returns(spark, base), _metadata(spark, base),
-                                        _factors(spark, base))
-    return research.export_results_csv(results, job_dir(spark, "results"))
+    """Export the five results; the clean inputs are ingested once and shared by the five writes.
+
+    The returned counts are read from the written files, so the inputs are
+    released as soon as the writes are done.
+    """
+    inputs = [df.persist() for df in (_prices(spark, base), _returns(spark, base), _metadata(spark, base),
+                                      _factors(spark, base))]
+    try:
+        return research.export_results_csv(research.research_results(*inputs), job_dir(spark, "results"))
+    finally:
+        for df in inputs:
+            df.unpersist()
 
 
 def read_results_csv(spark: SparkSession, base: str) -> DataFrame:
