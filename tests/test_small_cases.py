@@ -263,3 +263,18 @@ def test_keyed_union_groups_each_key_once(spark):
     small = spark.range(50).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("count")).repartition("k")
     counts = union_by_key([big, small], "k").groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
     assert len(counts) == 50 and {r.n for r in counts} == {2}
+
+
+def test_drawdown_refresh_from_month_peaks_equals_full_recompute(spark):
+    from equitylens.streaming.refresh import drawdown_from, month_peaks_from
+    # A peak in January, lower prices after it, and a change starting mid-March.
+    values = [100 + (i % 9) - (0.5 * i if i > 20 else 0) for i in range(80)]
+    prices = price_frame(spark, values, start=dt.date(2024, 1, 2))
+    start = dt.date(2024, 3, 14)
+    starts = spark.createDataFrame([("SYMA", start)], "symbol string, _from date")
+    everything = spark.createDataFrame([("SYMA", dt.date(2024, 1, 2))], "symbol string, _from date")
+    peaks = month_peaks_from(prices, everything)
+    recent = prices.filter(F.col("date") >= F.lit(start.replace(day=1)))
+    got = drawdown_from(recent, starts, peaks).orderBy("date").collect()
+    want = risk.drawdown(prices).filter(F.col("date") >= F.lit(start)).orderBy("date").collect()
+    assert got == want and len(got) > 0 and got[0].running_max > max(r.close_price for r in recent.collect())
