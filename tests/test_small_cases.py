@@ -278,3 +278,18 @@ def test_drawdown_refresh_from_month_peaks_equals_full_recompute(spark):
     got = drawdown_from(recent, starts, peaks).orderBy("date").collect()
     want = risk.drawdown(prices).filter(F.col("date") >= F.lit(start)).orderBy("date").collect()
     assert got == want and len(got) > 0 and got[0].running_max > max(r.close_price for r in recent.collect())
+
+
+def test_context_start_reaches_back_far_enough(spark):
+    from equitylens.streaming.refresh import context_start
+    m = [dt.date(2024, k, 1) for k in range(1, 7)]
+    # Rows and non-null returns per month before the change; SHORT has too little history, NEW has none.
+    counts = spark.createDataFrame(
+        [("A", m[0], 20, 20), ("A", m[1], 20, 20), ("A", m[2], 5, 0), ("A", m[3], 25, 0),
+         ("SHORT", m[2], 3, 3), ("SHORT", m[3], 4, 4)],
+        "symbol string, month date, rows long, nonnull long")
+    starts = spark.createDataFrame([("A", dt.date(2024, 5, 20)), ("SHORT", dt.date(2024, 5, 3)),
+                                    ("NEW", dt.date(2024, 6, 9))], "symbol string, _from date")
+    got = {r.symbol: r._since for r in context_start(counts, starts, 29).collect()}
+    # A: April and March give 30 rows but no non-null return, so February is the first month that does.
+    assert got == {"A": m[1], "SHORT": m[2], "NEW": m[5]}
