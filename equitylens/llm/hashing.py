@@ -145,17 +145,24 @@ def unpacked(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate([np.frombuffer(h, dtype) for h in rows["hashes"].to_pylist()])
 
 
-def by_doc(docs: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
-    """One row per document with its values as bytes; ``docs`` need not be sorted."""
+def addressed(docs: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """Values packed for their way back to documents: postings rows by the hash of the doc_id."""
     order = np.argsort(docs, kind="stable")
     docs, values = docs[order], values[order]
-    starts = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1]))) if len(docs) else np.zeros(0, np.int64)
+    return pa.Table.from_batches([postings(mixed(docs.astype(np.uint64)), docs, parts, values)])
+
+
+def per_doc(rows: pa.Table) -> pa.Table:
+    """One row for each document with all its values as bytes."""
+    docs, values = unpacked(rows, np.uint64)
+    order = np.argsort(docs, kind="stable")
+    docs, values = docs[order], values[order]
+    starts = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1])))
     ends = np.append(starts[1:], len(docs))
-    return pa.table({"doc_id": pa.array(docs[starts], pa.int64()),
-                     name: pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
+    return pa.table({"doc_id": docs[starts], "found": pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
 
 
-def pieces(batches: Iterator[pa.RecordBatch], size: int = 1 << 24) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def pieces(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches cut into runs of rows with about ``size`` bytes of text, each with its bytes and offsets."""
     for batch in batches:
         data, offsets = utf8(batch["text"])
@@ -168,10 +175,6 @@ def longs(column: pa.Array) -> np.ndarray:
 
 
 def listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of every unsigned long in a column of lists of packed values."""
-    sizes, values = [], []
-    for row in column.to_pylist():
-        joined = b"".join(row or ())
-        sizes.append(len(joined) // 8)
-        values.append(joined)
-    return np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(b"".join(values), np.uint64)
+    """Row and value of every unsigned long in a column of packed values."""
+    values = [row or b"" for row in column.to_pylist()]
+    return np.repeat(np.arange(len(values)), [len(v) // 8 for v in values]), np.frombuffer(b"".join(values), np.uint64)

@@ -42,8 +42,8 @@ def block_postings(window: int, parts: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def anchor_hits(rows: pa.Table) -> pa.Table:
-    """The runs equal to a block of another document, as one list for each document."""
+def anchor_hits(rows: pa.Table, parts: int) -> pa.Table:
+    """The runs equal to a block of another document, addressed to their documents."""
     docs, stored = hashing.unpacked(rows, np.uint32)
     keys, is_block = stored >> np.uint32(1), (stored & np.uint32(1)).astype(bool)
     seen = np.zeros(1 << 24, dtype=bool)  # most runs equal no block: one look-up settles them
@@ -59,7 +59,7 @@ def anchor_hits(rows: pa.Table) -> pa.Table:
         shared &= np.logical_or.reduceat(is_block, starts)
         hit = np.repeat(shared, np.diff(starts, append=len(keys)))
     part = np.uint64(rows["part"][0].as_py()) << np.uint64(32)
-    return hashing.by_doc(docs[hit], keys[hit].astype(np.uint64) | part, "found")
+    return hashing.addressed(docs[hit], keys[hit].astype(np.uint64) | part, parts)
 
 
 def window_postings(window: int, parts: int) -> Callable[[Batches], Batches]:
@@ -81,14 +81,14 @@ def window_postings(window: int, parts: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def later_windows(rows: pa.Table) -> pa.Table:
-    """The windows that also start in a document with a smaller id, as one list for each document."""
+def later_windows(rows: pa.Table, parts: int) -> pa.Table:
+    """The windows that also start in a document with a smaller id, addressed to their documents."""
     docs, found = hashing.unpacked(rows, np.uint64)
     order = np.argsort(found, kind="stable")
     docs, found = docs[order], found[order]
     starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
     later = docs > np.repeat(np.minimum.reduceat(docs, starts), np.diff(starts, append=len(docs)))
-    return hashing.by_doc(docs[later], found[later], "found")
+    return hashing.addressed(docs[later], found[later], parts)
 
 
 def cut(window: int) -> Callable[[Batches], Batches]:
@@ -141,9 +141,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.filter("doc_id is not null")
 
-    def grouped(rows: DataFrame, judge: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        found = rows.groupBy("part").applyInArrow(judge, "doc_id long, found binary")
-        return found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    def grouped(rows: DataFrame, judge: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
+        found = rows.groupBy("part").applyInArrow(lambda part: judge(part, parts), hashing.POSTINGS_SCHEMA)
+        return found.groupBy("part").applyInArrow(hashing.per_doc, "doc_id long, found binary")
 
     hits = grouped(known.mapInArrow(block_postings(window, parts), hashing.POSTINGS_SCHEMA), anchor_hits)
     near = docs.join(hits, "doc_id", "left")
