@@ -133,16 +133,26 @@ def postings(hashes: np.ndarray, docs: np.ndarray, parts: int, kept: np.ndarray
         out["part"].append(p)
         out["docs"].append(np.diff(ids, prepend=0).tobytes())  # small steps: the shuffle compresses them
         out["counts"].append(np.diff(changes, append=b - a).astype(np.uint32).tobytes())
-        out["hashes"].append(kept[a:b].tobytes())
+        out["hashes"].append(b"".join(kept[f][a:b].tobytes() for f in kept.dtype.names) if kept.dtype.names else kept[a:b].tobytes())
     return pa.RecordBatch.from_pydict(out, schema=pa.schema(
         [("part", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())]))
 
 
-def unpacked(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def fields(held: bytes, dtype: np.dtype) -> np.ndarray:
+    """Records whose fields are stored one after the other, which compresses better than whole records."""
+    out, at = np.empty(len(held) // dtype.itemsize, dtype), 0
+    for name in dtype.names:
+        out[name] = np.frombuffer(held, dtype[name], len(out), at)
+        at += out[name].itemsize * len(out)
+    return out
+
+
+def unpacked(rows: pa.Table, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """Documents and stored values of all hashes in some postings rows."""
+    read = fields if np.dtype(dtype).names else np.frombuffer
     docs = [np.repeat(np.cumsum(np.frombuffer(d, np.int64)), np.frombuffer(c, np.uint32))
             for d, c in zip(rows["docs"].to_pylist(), rows["counts"].to_pylist())]
-    return np.concatenate(docs), np.concatenate([np.frombuffer(h, dtype) for h in rows["hashes"].to_pylist()])
+    return np.concatenate(docs), np.concatenate([read(h, dtype) for h in rows["hashes"].to_pylist()])
 
 
 def addressed(docs: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
