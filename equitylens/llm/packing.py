@@ -179,6 +179,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     return pieces.join(pack(pieces.select("item", "length"), capacity), "item").drop("item")
 
 
+def default_tokenizer() -> str:
+    """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens of the public 50k byte-level vocabulary."""
-    return pack_documents(spark.read.parquet(f"{base}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(spark.read.parquet(f"{base}/documents.parquet"), default_tokenizer())
