@@ -9,7 +9,7 @@ Spark higher-order functions on the model row.
 
 The solve is the minimum-norm least-squares solution, so rank-deficient
 designs (flat or straight-line prices) still get a model: eigenvalues of
-the Gram matrix below ``RANK_TOL`` times the largest count as zero.
+the lags' correlation matrix below ``RANK_TOL`` count as zero.
 """
 
 from __future__ import annotations
@@ -33,11 +33,27 @@ def _gram_pairs(k: int) -> list[tuple[int, int]]:
 
 
 def solve_min_norm(gram: np.ndarray, xty: np.ndarray, tol: float = RANK_TOL) -> np.ndarray:
-    """Minimum-norm solution of the normal equations ``gram @ beta = xty``."""
-    w, v = np.linalg.eigh(gram)
-    keep = w > tol * max(float(w.max()), 0.0)
-    inv = np.where(keep, 1.0 / np.where(keep, w, 1.0), 0.0)
-    return v @ (inv * (v.T @ xty))
+    """Minimum-norm solution of the normal equations ``gram @ beta = xty``; the first regressor is 1.
+
+    Rank is judged on the correlations of the lags, so it does not depend on the unit of the prices.
+    """
+    n, mean = gram[0, 0], gram[0, 1:] / gram[0, 0]
+    if len(xty) == 1:
+        return xty / n
+    centred = gram[1:, 1:] - n * np.outer(mean, mean)
+    varies = np.diag(centred) > 1e-12 * np.diag(gram)[1:]
+    scale = np.sqrt(np.where(varies, np.diag(centred), 1.0))
+    w, v = np.linalg.eigh(np.where(np.outer(varies, varies), centred / np.outer(scale, scale), 0.0))
+    keep = w > tol
+    cross = np.where(varies, (xty[1:] - mean * xty[0]) / scale, 0.0)
+    slopes = v[:, keep] @ ((v[:, keep].T @ cross) / w[keep]) / scale
+    beta = np.concatenate(([xty[0] / n - mean @ slopes], slopes))
+    if not keep.all():
+        # Directions that change no fitted value: the shortest solution has no part in them.
+        free = v[:, ~keep] / scale[:, None]
+        free = np.vstack((-mean @ free, free))
+        beta = beta - free @ np.linalg.lstsq(free, beta, rcond=None)[0]
+    return beta
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))

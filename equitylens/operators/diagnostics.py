@@ -42,7 +42,8 @@ def unit_root_test(series: DataFrame, value: str, label: str | None = None) -> D
     )
     sse = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
     ok = (F.col("m") >= 2) & (F.col("sxx") > 0)
-    t = F.when(ok & (sse > 0), (F.col("sxy") / F.col("sxx")) / F.sqrt(sse / F.col("m") / F.col("sxx")))
+    # An exact fit leaves rounding noise of syy, not a true error.
+    t = F.when(ok & (sse > 1e-12 * F.col("syy")), (F.col("sxy") / F.col("sxx")) / F.sqrt(sse / F.col("m") / F.col("sxx")))
     out = stats.select("symbol", "n_obs", F.coalesce(t, F.lit(0.0)).alias("test_stat"))
     stationary = F.abs(F.col("test_stat")) > NORMAL_95_TWO_SIDED
     out = out.select(

@@ -26,16 +26,18 @@ def pivot_panel(long: DataFrame, value: str, columns: list[str], index: str = "d
 
 
 def unpivot_panel(wide: DataFrame, value: str, index: str = "date", column: str = "symbol") -> DataFrame:
-    """Wide to long, one row per non-null cell."""
-    cols = [c for c in wide.columns if c != index]
-    if not cols:
+    """Wide to long, one row per non-null cell.
+
+    Columns are taken by place, so their names may hold dots or differ only in case.
+    """
+    at = wide.columns.index(index)
+    names = [c for k, c in enumerate(wide.columns) if k != at]
+    if not names:
         return wide.select(index, F.lit(None).cast("string").alias(column),
                            F.lit(None).cast("double").alias(value)).limit(0)
-    return (
-        wide.unpivot(index, cols, column, value)
-        .filter(F.col(value).isNotNull())
-        .select(index, column, value)
-    )
+    placed = wide.toDF(*[f"_{k}" for k in range(len(wide.columns))])
+    cells = [F.struct(F.lit(c).alias(column), F.col(f"_{k}").alias(value)) for k, c in enumerate(wide.columns) if k != at]
+    return placed.select(F.col(f"_{at}").alias(index), F.inline(F.array(*cells))).filter(F.col(value).isNotNull())
 
 
 def select_symbols(members: DataFrame, returns: DataFrame) -> DataFrame:
