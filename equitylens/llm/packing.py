@@ -8,6 +8,7 @@ that hold the same pieces, and puts displaced pieces where they fit best.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -34,16 +35,35 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 LOOSE_BLANK = re.compile(r" (?=\s|\Z)")
 
 
+#: How the byte-level vocabularies split texts before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary by bytes: its ids are in the order of merging, special tokens aside.
+
+    Vocabulary files write printable bytes as themselves and the others as characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    return {bytes(byte[c] for c in token): rank for token, rank in vocabulary.items() if not token.startswith("<|")}
+
+
 def piece_rows(tokenizer_json: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Tokenise texts and cut them into pieces, of which only the first may be shorter than ``capacity``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(tokenizer_json)
         encode = lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        memo, end = Memo(encode), array("I", [end_id]).tobytes()
+        quick = Encoding("words", pat_str=SPLIT, mergeable_ranks=byte_ranks(json.loads(tokenizer_json)["model"]["vocab"]), special_tokens={})
+        # Only a word with < can hold a special token, which the quick encoder does not know.
+        encode_words = lambda words: [encode([w])[0] if "<" in w else array("I", quick.encode_ordinary(w)).tobytes() for w in words]
+        memo, end = Memo(encode_words), array("I", [end_id]).tobytes()
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -102,7 +122,7 @@ def fitness(packing: Packing, sizes: list[int], capacity: int) -> tuple[int, flo
     return len(packing), -sum((sum(sizes[i] for i in held) / capacity) ** 2 for held in packing)
 
 
-def evolve(parents: list[Packing], sizes: list[int], capacity: int, seed: int, population: int = 4, generations: int = 8) -> Packing:
+def evolve(parents: list[Packing], sizes: list[int], capacity: int, seed: int, population: int = 3, generations: int = 4) -> Packing:
     """The best packing after some generations; stops where no packing can have fewer sequences."""
     rng, least = random.Random(seed), math.ceil(sum(sizes) / capacity)
     parents = parents or [best_fit([], list(range(len(sizes))), sizes, capacity)]
@@ -143,7 +163,7 @@ def island(capacity: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
 def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """The packing of the island with the fewest sequences, with each item's offset."""
     best = rows[rows["island"] == rows.sort_values(["bins", "island"])["island"].iloc[0]].sort_values(["bin", "item"])
-    return pd.DataFrame({"item": best["item"], "sequence_id": best["bin"] + (int(key[0]) << 32),
+    return pd.DataFrame({"item": best["item"], "sequence_id": best["bin"].astype("int64") + (int(key[0]) << 32),
                          "offset": best.groupby("bin")["length"].cumsum() - best["length"]})
 
 
@@ -152,6 +172,8 @@ def pack(items: DataFrame, capacity: int, shard_items: int = 4000, islands: int
 
     Returns item, sequence_id and offset (the room taken before it in its sequence).  Every item is placed.
     """
+    full, items = items.filter(F.col("length") == capacity), items.filter(F.col("length") < capacity)
+    alone = full.select("item", (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     shards = max(1, math.ceil(items.count() / shard_items))
     state = items.select(F.pmod(F.xxhash64("item"), F.lit(shards)).alias("shard"), F.explode(F.array(*map(F.lit, range(islands)))).alias("island"),
                          "item", "length", F.lit(-1).alias("bin"), F.lit(0).alias("origin"))
@@ -160,7 +182,7 @@ def pack(items: DataFrame, capacity: int, shard_items: int = 4000, islands: int
         if step:  # each island keeps its own elite and gets its neighbour's
             state = state.withColumn("origin", F.col("island")).withColumn("island", F.explode(F.array("island", (F.col("island") + 1) % islands)))
         state = state.groupBy("shard", "island").applyInPandas(island(capacity), schema)
-    return state.groupBy("shard").applyInPandas(settle, "item long, sequence_id long, offset long")
+    return alone.union(state.groupBy("shard").applyInPandas(settle, "item long, sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
