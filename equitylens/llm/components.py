@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     them, first the larger ones and then the smaller ones, until each component is one star.  Rounds
     are checkpointed, so they survive lost executors, and grow with the logarithm of a path's length.
     """
-    stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
+    stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().checkpoint()
     state = None
     while True:
         both = stars.union(stars.select("b", "a"))

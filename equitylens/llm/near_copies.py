@@ -137,8 +137,8 @@ class Group:
         return np.flatnonzero(100 * both >= percent * (self.sizes + size - both))
 
 
-def links_within(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Links that connect each group's members as far as they are connected; every member links to itself."""
+def connect_within(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Give each member of a group its component among the group's members."""
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
@@ -152,7 +152,7 @@ def links_within(percent: int) -> Callable[[pa.Table], pa.Table]:
                 new = [k for k in group.similar(group.tokens[at], group.sizes[at], percent) if root[k] < 0]
                 root[new] = first
                 waiting += new
-        return pa.table({"a": group.docs, "b": group.docs[root]})
+        return rows.append_column("component", pa.array(group.docs[root]))
 
     return run
 
@@ -191,20 +191,21 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has doc_id, n (size), tokens (its shared shingles from rare to common) and topic.
     """
     sizes = sets.groupBy("topic").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("splits"))
-    sets = sets.join(sizes, "topic").withColumn("gid", F.xxhash64("topic", F.pmod(F.hash("doc_id"), F.col("splits")))).select("doc_id", "n", "tokens", "gid").checkpoint()
-    inside = sets.groupBy("gid").applyInArrow(links_within(percent), EDGES).checkpoint()
-    own = sets.join(inside.select(F.col("a").alias("doc_id"), F.col("b").alias("component")), "doc_id").checkpoint()
-    rare = own.mapInArrow(rarest(percent), "doc_id long, gid long, token long").checkpoint()
+    sets = sets.join(sizes, "topic").select("doc_id", "n", "tokens", F.xxhash64("topic", F.pmod(F.hash("doc_id"), F.col("splits"))).alias("gid"))
+    own = sets.groupBy("gid").applyInArrow(connect_within(percent), "doc_id long, n long, tokens binary, gid long, component long").checkpoint()
+    rare = own.mapInArrow(rarest(percent), "doc_id long, gid long, token long")
     matrix = rare.select("token", F.col("gid").alias("other")).distinct()
     routes = rare.join(matrix, "token").filter("other > gid").select("doc_id", F.col("other").alias("gid")).distinct().checkpoint()
     # One set of each component first: in a large class of copies that links nearly all of its groups.
     first = routes.join(own.select("doc_id", "component"), "doc_id").groupBy("component", "gid").agg(F.min("doc_id").alias("doc_id"))
-    edges = inside.filter("a <> b").union(search(own, first.select("doc_id", "gid"), percent)).checkpoint()
-    known = connected_components(edges).withColumnsRenamed({"vertex": "doc_id", "component": "reached"})
-    own = own.join(known, "doc_id", "left").withColumn("component", F.coalesce("reached", "doc_id")).drop("reached").checkpoint()
+    inside = own.filter("doc_id <> component").select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+    known = connected_components(inside.union(search(own, first.select("doc_id", "gid"), percent)))
+    reached = known.select(F.col("vertex").alias("doc_id"), F.col("component").alias("reached"))
+    own = own.join(reached, "doc_id", "left").withColumn("component", F.coalesce("reached", "doc_id")).drop("reached").checkpoint()
     held = own.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rest = routes.join(own.select("doc_id", "component"), "doc_id").join(held, "gid").filter("low <> component or high <> component")
-    return connected_components(edges.union(search(own, rest.select("doc_id", "gid"), percent)))
+    links = search(own, rest.select("doc_id", "gid"), percent).checkpoint()
+    return known if links.isEmpty() else connected_components(known.toDF("a", "b").union(links))
 
 
 def find_near_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
