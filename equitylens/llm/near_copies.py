@@ -190,6 +190,7 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` has doc_id, n (size), tokens (its shared shingles from rare to common) and topic.
     """
+    sets = sets.checkpoint()  # the look-up of all shingles stands behind these few rows
     sizes = sets.groupBy("topic").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("splits"))
     sets = sets.join(sizes, "topic").select("doc_id", "n", "tokens", F.xxhash64("topic", F.pmod(F.hash("doc_id"), F.col("splits"))).alias("gid"))
     own = sets.groupBy("gid").applyInArrow(connect_within(percent), "doc_id long, n long, tokens binary, gid long, component long").checkpoint()
