@@ -62,14 +62,14 @@ def drop_missing(members: DataFrame, returns: DataFrame) -> DataFrame:
         "list_id", "date", "symbol", "log_return")
 
 
-def tail_per_symbol(prices: DataFrame, n: int = 60) -> DataFrame:
+def tail_per_symbol(series: DataFrame, n: int = 60, value: str = "close_price") -> DataFrame:
     """Each symbol's ``n`` latest rows; ``position_from_end`` is 1 for the latest.
 
     The row-number filter is planned as a per-partition group limit.
     """
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     return (
-        prices.select("date", "symbol", "close_price", F.row_number().over(w).alias("position_from_end"))
+        series.select("date", "symbol", value, F.row_number().over(w).alias("position_from_end"))
         .filter(F.col("position_from_end") <= n)
         .withColumn("position_from_end", F.col("position_from_end").cast("bigint"))
     )

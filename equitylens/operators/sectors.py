@@ -136,3 +136,14 @@ SECTOR_MACRO_CORRELATION_SQL = with_clean(
 sd_factors AS (
   SELECT s.sector, s.avg_sector_return, f.*
   FROM sector_daily s JOIN clean_factors f ON s.date = f.date WHERE s.sector IS NOT NULL)""")
+
+
+def sector_regime_distribution(regimes: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Count and percent of symbol-days in each volatility regime, per sector and calendar month.
+
+    Symbols absent from the master are dropped; a null sector is a group of its own.
+    """
+    keys = ["sector", "year_month"]
+    days = (regimes.join(metadata.select("symbol", "sector"), "symbol")
+            .groupBy("sector", F.date_format("date", "yyyy-MM").alias("year_month"), "vol_regime").agg(F.count(F.lit(1)).alias("days")))
+    return days.withColumn("pct", 100.0 * F.col("days") / F.sum("days").over(Window.partitionBy(*keys)))

@@ -307,6 +307,15 @@ def ewma_volatility(spark: SparkSession, base: str) -> DataFrame:
     return smoothing.ewma_volatility(_returns(spark, base))
 
 
+def ewma_volatility_tail(spark: SparkSession, base: str) -> DataFrame:
+    """The latest 500 EWMA volatilities of each symbol, for charts."""
+    return panel.tail_per_symbol(ewma_volatility(spark, base), 500, "ewma_vol")
+
+
+def sector_regime_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return sectors.sector_regime_distribution(vol_regime(spark, base), _metadata(spark, base))
+
+
 # Composite research jobs -------------------------------------------------------------------------------------
 
 def market_analytics(spark: SparkSession, base: str) -> DataFrame:
