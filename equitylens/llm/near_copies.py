@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitylens.functions.shipping import ship_by_value
@@ -28,6 +28,12 @@ Batches = Iterator[pa.RecordBatch]
 #: Members of a group and queries of a task; larger groups are split, and each part is searched.
 GROUP_SETS = 500
 EDGES = "a long, b long"
+#: A shingle's last 40 bits; the part of the hash space it falls into tells most of the others.
+SHORT_HASH = np.dtype([("low", np.uint32), ("high", np.uint8)])
+#: Highest six bits of the entry that holds the size of a document's set instead of a shingle.
+SIZE_MARK = np.uint64(63)
+#: Most rows of a table that is sent whole to every executor.
+BROADCAST_ROWS = 100_000
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +69,9 @@ def shingle_postings(size: int, parts: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch, data, offsets in hashing.pieces(batches):
             found, rows = shingles(data, offsets, size)
-            yield hashing.postings(found, hashing.longs(batch["doc_id"])[rows], parts)
+            kept = np.empty(len(found), SHORT_HASH)
+            kept["low"], kept["high"] = found & np.uint64(0xFFFFFFFF), (found >> np.uint64(32)) & np.uint64(0xFF)
+            yield hashing.postings(found, hashing.longs(batch["doc_id"])[rows], parts, kept)
 
     return run
 
@@ -72,29 +80,52 @@ def shared_shingles(parts: int) -> Callable[[pa.Table], pa.Table]:
     """Shingles that more than one document holds; their highest six bits tell how common they are."""
 
     def run(rows: pa.Table) -> pa.Table:
-        docs, found = hashing.unpacked(rows, np.uint64)
+        docs, kept = hashing.unpacked(rows, SHORT_HASH)
+        found = (kept["high"].astype(np.uint64) << np.uint64(32)) | kept["low"]
         order = np.argsort(found)
         docs, found = docs[order], found[order]
         starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
         counts = np.diff(starts, append=len(found))
         common = np.repeat(np.log2(counts).astype(np.uint64), counts)
         shared = np.repeat(counts > 1, counts)
-        ranked = (common << np.uint64(58)) | (found & np.uint64((1 << 58) - 1))
+        part = np.uint64(rows["part"][0].as_py() % (1 << 18))
+        ranked = (common << np.uint64(58)) | (part << np.uint64(40)) | found
         return hashing.addressed(docs[shared], ranked[shared], parts)
 
     return run
 
 
-def least_overlap(n: str | Column, percent: int) -> Column:
-    return F.ceil(F.col(n) * percent / 100)
+def set_sizes(parts: int) -> Callable[[Batches], Batches]:
+    """The size of each set, addressed to its document like the shingles."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            sizes = (SIZE_MARK << np.uint64(58)) | hashing.longs(batch["n"]).astype(np.uint64)
+            yield from hashing.addressed(hashing.longs(batch["doc_id"]), sizes, parts).to_batches()
+
+    return run
+
+
+def promising_sets(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The sets that share enough shingles to have a partner, each with those from rare to common."""
 
+    def run(rows: pa.Table) -> pa.Table:
+        docs, found = hashing.unpacked(rows, np.uint64)
+        order = np.lexsort((found, docs))
+        docs, found = docs[order], found[order]
+        new = np.concatenate(([True], (docs[1:] != docs[:-1]) | (found[1:] != found[:-1])))  # repeated rows hold a shingle twice
+        docs, found = docs[new], found[new]
+        starts = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1])))
+        last = np.append(starts[1:], len(docs)) - 1
+        sizes = found & np.uint64((1 << 58) - 1)
+        stops = last + 1 - np.add.reduceat((found >> np.uint64(58)) == SIZE_MARK, starts)
+        kept = np.flatnonzero((stops <= last) & (stops > starts) & (100 * (stops - starts) >= percent * sizes[last].astype(np.int64)))
+        starts, stops, last = starts[kept], stops[kept], last[kept]
+        return pa.table({"doc_id": docs[starts], "n": sizes[last].astype(np.int64),
+                         "tokens": pa.array([found[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
+                         "topic": found[stops - 1].view(np.int64)})
 
-def sorted_tokens(batches: Batches) -> Batches:
-    """Each set's shingles from rare to common."""
-    for batch in batches:
-        tokens = [np.sort(np.frombuffer(t, np.uint64)) for t in batch["found"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n"], pa.array([t.tobytes() for t in tokens], pa.binary()),
-                                          pa.array([int(t[-1].view(np.int64)) for t in tokens], pa.int64())], names=["doc_id", "n", "tokens", "topic"])
+    return run
 
 
 def rarest(percent: int) -> Callable[[Batches], Batches]:
@@ -175,14 +206,23 @@ def links_across(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def search(sets: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
-    """Open the groups in ``routes`` (doc_id, gid) for the sets sent there."""
-    loads = routes.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("tasks"))
-    members = sets.join(loads, "gid").select("gid", F.explode(F.sequence(F.lit(0), (F.col("tasks") - 1).cast("int"))).alias("task"),
-                                             "doc_id", "n", "tokens", "component", F.lit(True).alias("member"))
-    queries = routes.join(loads, "gid").join(sets.drop("gid"), "doc_id").select(
-        "gid", F.pmod(F.hash("doc_id"), F.col("tasks")).cast("int").alias("task"), "doc_id", "n", "tokens", "component", F.lit(False).alias("member"))
-    return members.union(queries).groupBy("gid", "task").applyInArrow(links_across(percent), EDGES)
+def few_rows(df: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is small; a larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def search(sets: DataFrame, members: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
+    """Open the groups in ``routes`` (doc_id, gid) for the sets sent there.
+
+    ``members`` has the group and component of each set.  The shingles join last, once for both sides.
+    """
+    loads = routes.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("int").alias("tasks"))
+    opened = members.join(loads, "gid").select("doc_id", "gid", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"),
+                                               "component", F.lit(True).alias("member"))
+    asked = routes.join(loads, "gid").join(members.select("doc_id", "component"), "doc_id").select(
+        "doc_id", "gid", F.pmod(F.hash("doc_id"), F.col("tasks")).alias("task"), "component", F.lit(False).alias("member"))
+    return (sets.select("doc_id", "n", "tokens").join(opened.union(asked), "doc_id")
+            .groupBy("gid", "task").applyInArrow(links_across(percent), EDGES))
 
 
 def link_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -191,21 +231,23 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has doc_id, n (size), tokens (its shared shingles from rare to common) and topic.
     """
     sets = sets.checkpoint()  # the look-up of all shingles stands behind these few rows
-    sizes = sets.groupBy("topic").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("splits"))
-    sets = sets.join(sizes, "topic").select("doc_id", "n", "tokens", F.xxhash64("topic", F.pmod(F.hash("doc_id"), F.col("splits"))).alias("gid"))
+    large = sets.groupBy("topic").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("splits")).filter("splits > 1")
+    split = F.pmod(F.hash("doc_id"), F.coalesce("splits", F.lit(1)))
+    sets = sets.join(few_rows(large), "topic", "left").select("doc_id", "n", "tokens", F.xxhash64("topic", split).alias("gid"))
     own = sets.groupBy("gid").applyInArrow(connect_within(percent), "doc_id long, n long, tokens binary, gid long, component long").checkpoint()
+    members = own.select("doc_id", "gid", "component")
     rare = own.mapInArrow(rarest(percent), "doc_id long, gid long, token long")
     matrix = rare.select("token", F.col("gid").alias("other")).distinct()
     routes = rare.join(matrix, "token").filter("other > gid").select("doc_id", F.col("other").alias("gid")).distinct().checkpoint()
     # One set of each component first: in a large class of copies that links nearly all of its groups.
-    first = routes.join(own.select("doc_id", "component"), "doc_id").groupBy("component", "gid").agg(F.min("doc_id").alias("doc_id"))
-    inside = own.filter("doc_id <> component").select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
-    known = connected_components(inside.union(search(own, first.select("doc_id", "gid"), percent)))
+    first = routes.join(members.drop("gid"), "doc_id").groupBy("component", "gid").agg(F.min("doc_id").alias("doc_id"))
+    inside = members.filter("doc_id <> component").select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+    known = connected_components(inside.union(search(own, members, first.select("doc_id", "gid"), percent)))
     reached = known.select(F.col("vertex").alias("doc_id"), F.col("component").alias("reached"))
-    own = own.join(reached, "doc_id", "left").withColumn("component", F.coalesce("reached", "doc_id")).drop("reached").checkpoint()
-    held = own.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = routes.join(own.select("doc_id", "component"), "doc_id").join(held, "gid").filter("low <> component or high <> component")
-    links = search(own, rest.select("doc_id", "gid"), percent).checkpoint()
+    members = members.join(reached, "doc_id", "left").select("doc_id", "gid", F.coalesce("reached", "doc_id").alias("component")).checkpoint()
+    held = members.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = routes.join(members.drop("gid"), "doc_id").join(held, "gid").filter("low <> component or high <> component")
+    links = search(own, members, rest.select("doc_id", "gid"), percent).checkpoint()
     return known if links.isEmpty() else connected_components(known.toDF("a", "b").union(links))
 
 
@@ -224,11 +266,10 @@ def find_near_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataF
     described = docs.mapInArrow(describe_sets(size), "doc_id long, n long, key_a long, key_b long").checkpoint()
     known = described.filter("doc_id is not null and n > 0")
     alike = known.groupBy("n", "key_a", "key_b").agg(F.min("doc_id").alias("first"))
+    sizes = alike.select(F.col("first").alias("doc_id"), "n").mapInArrow(set_sizes(parts), hashing.POSTINGS_SCHEMA)
     shared = (docs.filter("doc_id is not null").mapInArrow(shingle_postings(size, parts), hashing.POSTINGS_SCHEMA)
-              .groupBy("part").applyInArrow(shared_shingles(parts), hashing.POSTINGS_SCHEMA)
-              .groupBy("part").applyInArrow(hashing.per_doc, "doc_id long, found binary"))
-    sets = (alike.select(F.col("first").alias("doc_id"), "n").join(shared, "doc_id").filter(F.octet_length("found") >= 8 * least_overlap("n", percent))
-            .mapInArrow(sorted_tokens, "doc_id long, n long, tokens binary, topic long"))
+              .groupBy("part").applyInArrow(shared_shingles(parts), hashing.POSTINGS_SCHEMA))
+    sets = shared.union(sizes).groupBy("part").applyInArrow(promising_sets(percent), "doc_id long, n long, tokens binary, topic long")
     linked = link_sets(sets, percent).withColumnRenamed("vertex", "first")
     classes = alike.join(linked, "first", "left").select("n", "key_a", "key_b", F.coalesce("component", "first").alias("component_id"))
     return described.join(classes, ["n", "key_a", "key_b"], "left").select(
