@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 # Two-sided 5% critical value of the standard normal distribution.
 NORMAL_95_TWO_SIDED = 1.959963984540054
 
-# Abramowitz and Stegun 26.2.17 coefficients for the standard normal CDF
-# (absolute error below 7.5e-8): p, then b1..b5.
-_AS_P = 0.2316419
-_AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+# Up to here the series of the normal CDF is used, beyond it the continued fraction of its tail.
+_SERIES_TO = 3.0
+_SERIES_TERMS = 50
+_FRACTION_TERMS = 80
+_ROOT_TWO_PI = 2.5066282746310002
 
 
 def col_of(c: str | Column) -> Column:
@@ -64,30 +65,15 @@ def clamp_unit(r: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 
-def normal_cdf(z: str | Column) -> Column:
-    """Standard normal CDF by Abramowitz and Stegun 26.2.17."""
-    z = col_of(z)
-    a = F.abs(z)
-    t = 1.0 / (1.0 + _AS_P * a)
-    poly = F.lit(0.0)
-    for b in reversed(_AS_B):
-        poly = (poly + b) * t
-    upper = F.exp(-a * a / 2.0) / (2.0 * 3.141592653589793) ** 0.5 * poly
-    return F.when(z >= 0, 1.0 - upper).otherwise(upper)
-
-
 def two_sided_normal_p(z: str | Column) -> Column:
-    """``2 * (1 - Phi(|z|))``."""
-    z = col_of(z)
-    return 2.0 * (1.0 - normal_cdf(F.abs(z)))
-
-
-def normal_cdf_sql(expr: str) -> str:
-    """The same CDF approximation as a SQL expression, for the DuckDB checks."""
-    a = f"abs({expr})"
-    t = f"(1.0 / (1.0 + {_AS_P!r} * {a}))"
-    poly = "0.0"
-    for b in reversed(_AS_B):
-        poly = f"(({poly}) + ({b!r})) * {t}"
-    upper = f"(exp(-({a}) * ({a}) / 2.0) / sqrt(2.0 * pi()) * ({poly}))"
-    return f"(CASE WHEN ({expr}) >= 0 THEN 1.0 - {upper} ELSE {upper} END)"
+    """``2 * (1 - Phi(|z|))`` in double precision, far into the tail."""
+    a = F.abs(col_of(z))
+    near, far = F.least(a, F.lit(_SERIES_TO)), F.greatest(a, F.lit(_SERIES_TO))
+    series = F.lit(1.0)
+    for k in range(_SERIES_TERMS, 0, -1):
+        series = 1.0 + series * near * near / (2.0 * k + 1.0)
+    fraction = far
+    for k in range(_FRACTION_TERMS, 0, -1):
+        fraction = far + float(k) / fraction
+    density = F.exp(-a * a / 2.0) / _ROOT_TWO_PI
+    return F.when(a <= _SERIES_TO, 1.0 - 2.0 * a * density * series).otherwise(2.0 * density / fraction)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equitylens.functions.columns import NORMAL_95_TWO_SIDED, normal_cdf_sql, two_sided_normal_p
+from equitylens.functions.columns import NORMAL_95_TWO_SIDED, two_sided_normal_p
 from equitylens.operators.returns import by_symbol
 from equitylens.sources.ingest import with_clean
 
@@ -23,9 +23,8 @@ def unit_root_test(series: DataFrame, value: str, label: str | None = None) -> D
     ``2 * (1 - Phi(|t|))``.  This is *not* a valid Dickey-Fuller p-value:
     the statistic does not follow a normal law under the unit-root null, so
     the verdict over-rejects and calls explosive series stationary.  It is
-    kept as the documented research convention.  ``Phi`` is evaluated with
-    a polynomial approximation (error below 1e-7); the verdict itself uses
-    the exact critical value ``|t| > 1.959963984540054``.
+    kept as the documented research convention.  The verdict uses the exact
+    critical value ``|t| > 1.959963984540054``.
     """
     w = by_symbol()
     y = F.col(value)
@@ -92,7 +91,9 @@ def acf(returns: DataFrame, max_lags: int = 20, value: str = "log_return") -> Da
 
 def _unit_root_sql_body(source: str, value: str, label: str) -> str:
     t = "t"
-    p = f"2 * (1 - {normal_cdf_sql('abs(' + t + ')')})"
+    # Simpson's rule from |t| on; the tail beyond 12 more is below double precision.
+    p = f"""(SELECT sum(CASE WHEN i IN (0, 2400) THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+                         * exp(-power(abs({t}) + i * 0.005, 2) / 2)) * 0.005 / 3 * 2 / sqrt(2 * pi()) FROM range(0, 2401) AS steps(i))"""
     return f"""
 SELECT symbol, '{label}' AS series, n_obs, t AS test_stat, {p} AS p_value,
        abs(t) > {NORMAL_95_TWO_SIDED!r} AS is_stationary,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.sources.ingest import FACTORS, price_versions, quarantine_prices
+from equitylens.sources.ingest import FACTORS, ingest_prices, price_versions, quarantine_prices, winners_from_versions
 
 MONTH = "month"
 
@@ -39,39 +39,35 @@ def _touched_months(incoming: DataFrame) -> list[str]:
     return [r[0] for r in with_month(incoming).select(MONTH).distinct().collect()]
 
 
-def merge_price_rows(stored: DataFrame, incoming_raw: DataFrame) -> DataFrame:
-    """Merge raw incoming price rows into clean rows by (symbol, date).
+def _stored_months(path: str, like: DataFrame, months: list[str]) -> DataFrame:
+    # With the columns given, a table that has no rows yet can be read too.
+    stored = like.sparkSession.read.schema(with_month(like).schema).parquet(path)
+    return stored.filter(F.col(MONTH).isin(months)).drop(MONTH)
 
-    A valid incoming version replaces the stored row if it was loaded later;
-    new keys are inserted; ``versions`` adds the incoming distinct
-    ``loaded_at`` values not already stored.
+
+def store_prices(raw: DataFrame, root: str) -> DataFrame:
+    """Store raw price rows under ``root``: clean prices, all delivered versions and the quarantine."""
+    store_partitioned(price_versions(raw), f"{root}/versions")
+    store_partitioned(quarantine_prices(raw).distinct(), f"{root}/quarantine")
+    return store_partitioned(ingest_prices(raw)[0], f"{root}/clean")
+
+
+def merge_price_corrections(raw: DataFrame, root: str) -> DataFrame:
+    """Merge a later batch of raw price rows into the tables that ``store_prices`` made.
+
+    The clean rows of the touched months follow from all versions delivered so far, invalid ones
+    included, so the result equals one ingest of all rows, and merging a batch twice changes nothing.
     """
-    inc = price_versions(incoming_raw).groupBy("symbol", "date").agg(
-        F.count("*").alias("new_versions"),
-        F.max_by(F.struct("v", "loaded_at"), "valid_at").alias("w"))
-    s = stored.select("symbol", "date", F.struct("close_price", "sector", "loaded_at").alias("s"), "versions")
-    j = s.join(inc, ["symbol", "date"], "full_outer")
-    take_new = F.col("w").isNotNull() & (F.col("s").isNull() | (F.col("w.loaded_at") > F.col("s.loaded_at")))
-    pick = F.when(take_new, F.struct(F.col("w.v.close_price").alias("close_price"),
-                                     F.col("w.v.sector").alias("sector"),
-                                     F.col("w.loaded_at").alias("loaded_at"))).otherwise(F.col("s"))
-    return j.select(
-        "date", "symbol", pick.alias("r"),
-        (F.coalesce("versions", F.lit(0)) + F.coalesce("new_versions", F.lit(0))).cast("bigint").alias("versions"),
-    ).filter(F.col("r").isNotNull()).select(
-        "date", "symbol", "r.close_price", "r.sector", "r.loaded_at", "versions")
-
-
-def merge_price_corrections(spark: SparkSession, path: str, incoming_raw: DataFrame,
-                            quarantine_path: str | None = None) -> DataFrame:
-    """Merge a later batch of raw price rows into the month-partitioned clean table at ``path``."""
-    if quarantine_path is not None:
-        quarantine_prices(incoming_raw).write.mode("append").parquet(quarantine_path)
-    months = _touched_months(incoming_raw)
-    stored = spark.read.parquet(path).filter(F.col(MONTH).isin(months)).drop(MONTH)
-    merged = with_month(merge_price_rows(stored, incoming_raw)).checkpoint()
-    _overwrite_months(merged, path)
-    return read_partitioned(spark, path)
+    months = _touched_months(raw)
+    new = price_versions(raw)
+    versions = _stored_months(f"{root}/versions", new, months).unionByName(new).groupBy("symbol", "date", "loaded_at").agg(
+        F.max_by("v", "valid_at").alias("v"), F.max("valid_at").alias("valid_at")).checkpoint()
+    bad = quarantine_prices(raw)
+    bad = _stored_months(f"{root}/quarantine", bad, months).unionByName(bad).distinct().checkpoint()
+    _overwrite_months(with_month(versions), f"{root}/versions")
+    _overwrite_months(with_month(bad), f"{root}/quarantine")
+    _overwrite_months(with_month(winners_from_versions(versions)), f"{root}/clean")
+    return read_partitioned(raw.sparkSession, f"{root}/clean")
 
 
 def merge_factor_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
