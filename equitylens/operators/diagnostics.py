@@ -6,10 +6,16 @@ aggregation per symbol, with no per-symbol loop.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from equitylens.functions.columns import NORMAL_95_TWO_SIDED, two_sided_normal_p
+from equitylens.functions.shipping import ship_by_value
 from equitylens.operators.returns import by_symbol
 from equitylens.sources.ingest import with_clean
 
@@ -62,6 +68,19 @@ def unit_root_tests(prices: DataFrame, returns: DataFrame) -> DataFrame:
         unit_root_test(returns, "log_return", "return"))
 
 
+def _lag_sums(returns: DataFrame, max_lags: int, value: str) -> DataFrame:
+    """Per symbol: n_obs, var and the sums s0, s1, ... of centred products at each lag."""
+    w = by_symbol()
+    whole = Window.partitionBy("symbol")
+    x = returns.filter(F.col(value).isNotNull()).select(
+        "symbol", "date", F.col(value).alias("v_raw"), (F.col(value) - F.avg(value).over(whole)).alias("xc"))
+    prods = [(F.col("xc") * F.lag("xc", k).over(w)).alias(f"p{k}") for k in range(max_lags + 1)]
+    return x.select("symbol", "v_raw", *prods).groupBy("symbol").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_obs"),
+        F.var_pop("v_raw").alias("var"), (F.min("v_raw") < F.max("v_raw")).alias("varies"),
+        *[F.sum(f"p{k}").alias(f"s{k}") for k in range(max_lags + 1)])
+
+
 def acf(returns: DataFrame, max_lags: int = 20, value: str = "log_return") -> DataFrame:
     """Autocorrelation at lags ``0..max_lags`` (only lags below the series length).
 
@@ -70,15 +89,7 @@ def acf(returns: DataFrame, max_lags: int = 20, value: str = "log_return") -> Da
     every lag.  The 95% band is ``1.96 / sqrt(n)``.  All lags come from one
     sorted window pass and one aggregation of ``max_lags + 1`` sums.
     """
-    w = by_symbol()
-    whole = Window.partitionBy("symbol")
-    x = returns.filter(F.col(value).isNotNull()).select(
-        "symbol", "date", F.col(value).alias("v_raw"), (F.col(value) - F.avg(value).over(whole)).alias("xc"))
-    prods = [(F.col("xc") * F.lag("xc", k).over(w)).alias(f"p{k}") for k in range(max_lags + 1)]
-    sums = x.select("symbol", "v_raw", *prods).groupBy("symbol").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_obs"),
-        F.var_pop("v_raw").alias("var"),
-        *[F.sum(f"p{k}").alias(f"s{k}") for k in range(max_lags + 1)])
+    sums = _lag_sums(returns, max_lags, value)
     per_lag = F.array(*[F.struct(F.lit(k).cast("bigint").alias("lag"), F.col(f"s{k}").alias("s"))
                         for k in range(max_lags + 1)])
     n = F.col("n_obs")
@@ -89,6 +100,34 @@ def acf(returns: DataFrame, max_lags: int = 20, value: str = "log_return") -> Da
                        "n_obs")
 
 
+def _partial(correlations: pd.Series) -> pd.Series:
+    """Partial autocorrelations from the autocorrelations r0, r1, ... of each series (Durbin-Levinson)."""
+    r = np.array([np.asarray(c, dtype=float) for c in correlations])
+    r = r.reshape(len(correlations), -1)
+    out, f, left = np.zeros_like(r), np.zeros_like(r), np.ones(len(r))
+    for k in range(1, r.shape[1]):
+        last = (r[:, k] - (f[:, 1:k] * r[:, k - 1:0:-1]).sum(axis=1)) / left
+        f[:, 1:k] -= last[:, None] * f[:, k - 1:0:-1]
+        f[:, k] = out[:, k] = last
+        left = left * (1 - last * last)
+    return pd.Series(list(out[:, 1:]))
+
+
+def pacf(returns: DataFrame, max_lags: int = 20, value: str = "log_return") -> DataFrame:
+    """Partial autocorrelation at lags ``1..max_lags`` (only lags below the series length).
+
+    Sums of products are not divided by their number of terms, so values stay within [-1, 1].  A
+    constant series gives 0 at every lag.  Python sees one short array per symbol.
+    """
+    scaled = [F.when(F.col("varies"), F.coalesce(F.col(f"s{k}") / F.col("s0"), F.lit(0.0))).otherwise(F.lit(float(k == 0)))
+              for k in range(max_lags + 1)]
+    partial = F.pandas_udf(_partial, ArrayType(DoubleType()))
+    found = _lag_sums(returns, max_lags, value).select("symbol", "n_obs", partial(F.array(*scaled)).alias("f"))
+    long = found.select("symbol", "n_obs", F.posexplode("f").alias("pos", "pacf"))
+    return long.filter("pos + 1 < n_obs").select("symbol", (F.col("pos") + 1).cast("bigint").alias("lag"), "pacf",
+                                                 (1.96 / F.sqrt(F.col("n_obs").cast("double"))).alias("conf_band"), "n_obs")
+
+
 def _unit_root_sql_body(source: str, value: str, label: str) -> str:
     t = "t"
     # Simpson's rule from |t| on; the tail beyond 12 more is below double precision.
@@ -129,3 +168,5 @@ x AS (
          count(*) OVER (PARTITION BY symbol) AS n,
          var_pop(log_return) OVER (PARTITION BY symbol) AS v
   FROM clean_returns WHERE log_return IS NOT NULL)""")
+
+ship_by_value(sys.modules[__name__])

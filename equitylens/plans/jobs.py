@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.operators import (autoregression, backtest, correlation, diagnostics, monthly, panel, quality,
-                                  returns as rets, risk, sectors, smoothing)
+from equitylens.operators import (adjusted, autoregression, backtest, correlation, diagnostics, monthly, panel,
+                                  quality, returns as rets, risk, sectors, smoothing, trading)
 from equitylens.plans import research
 from equitylens.sources import csv_io, ingest, tables
 from equitylens.sources.ingest import with_clean
@@ -270,6 +270,26 @@ def acf(spark: SparkSession, base: str) -> DataFrame:
     return diagnostics.acf(_returns(spark, base))
 
 
+def pacf(spark: SparkSession, base: str) -> DataFrame:
+    return diagnostics.pacf(_returns(spark, base))
+
+
+def split_adjusted_prices(spark: SparkSession, base: str) -> DataFrame:
+    return adjusted.split_adjusted_prices(_prices(spark, base), ingest.clean_splits(spark, base))
+
+
+def drawdown_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return adjusted.drawdown_episodes(split_adjusted_prices(spark, base))
+
+
+def trading_day_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return trading.trading_day_coverage(_prices(spark, base), ingest.read_raw(spark, base, "trading_calendar"))
+
+
+def monthly_liquidity(spark: SparkSession, base: str) -> DataFrame:
+    return trading.monthly_liquidity(ingest.clean_volume(spark, base), _prices(spark, base), _returns(spark, base))
+
+
 def ar_fit(spark: SparkSession, base: str) -> DataFrame:
     return autoregression.ar_fit(_prices(spark, base))
 

@@ -30,6 +30,8 @@ RAW_COLUMNS = {
     "stock_metadata": ("symbol", "sector", "start_price"),
     "macro_indicators": ("date",) + FACTORS,
     "watch_lists": ("list_id", "name", "symbols", "created_at"),
+    "stock_splits": ("ex_date", "symbol", "share_factor"),
+    "trading_calendar": ("date", "is_open"),
 }
 
 
@@ -138,6 +140,12 @@ def ingest_macro(raw: DataFrame) -> DataFrame:
     return raw.groupBy("date").agg(*[F.max(positive_or_null(f)).alias(f) for f in FACTORS])
 
 
+def ingest_splits(raw: DataFrame) -> DataFrame:
+    """One share factor per (symbol, ex_date); rows without a positive, finite factor are left out."""
+    usable = (F.col("share_factor") > 0) & (F.col("share_factor") < float("inf"))
+    return raw.filter(usable).groupBy("symbol", "ex_date").agg(F.max("share_factor").alias("share_factor"))
+
+
 def clean_prices(spark: SparkSession, base: str) -> DataFrame:
     return ingest_prices(read_raw(spark, base, "stock_prices"))[0]
 
@@ -158,6 +166,10 @@ def clean_factors(spark: SparkSession, base: str) -> DataFrame:
     return ingest_macro(read_raw(spark, base, "macro_indicators"))
 
 
+def clean_splits(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_splits(read_raw(spark, base, "stock_splits"))
+
+
 def watch_list_members(lists: DataFrame) -> DataFrame:
     """``(list_id, symbol)`` for each distinct entry of each list, nulls skipped."""
     return (
