@@ -77,8 +77,8 @@ def tail_per_symbol(series: DataFrame, n: int = 60, value: str = "close_price")
 
 def last_price(prices: DataFrame) -> DataFrame:
     """The latest clean price per symbol and its date, as one partial aggregation."""
-    latest = prices.groupBy("symbol").agg(F.max_by(F.struct("date", "close_price"), "date").alias("l"))
-    return latest.select("symbol", "l.date", "l.close_price")
+    return prices.groupBy("symbol").agg(
+        F.max("date").alias("date"), F.max_by("close_price", "date").alias("close_price"))
 
 
 def panel_profile(prices: DataFrame) -> DataFrame:

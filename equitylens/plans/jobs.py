@@ -363,6 +363,14 @@ def research_report_figures(spark: SparkSession, base: str) -> DataFrame:
         sectors.sector_performance(_daily(spark, base)))
 
 
+def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
+    """The points behind the research dashboard's six panels."""
+    return research.dashboard_panels(
+        sector_cumulative=sector_cumulative_returns(spark, base), price_forecast=history_with_forecast(spark, base),
+        ewma_volatility=ewma_volatility_tail(spark, base), macro_correlation=macro_correlation(spark, base),
+        asset_correlation=cross_asset_correlation(spark, base), regime_share=regime_distribution(spark, base))
+
+
 def watchlist_risk_report(spark: SparkSession, base: str) -> DataFrame:
     return research.watchlist_risk_report(_lists(spark, base), _prices(spark, base), _returns(spark, base))
 

@@ -6,6 +6,8 @@ stages); nothing here loops over symbols or collects data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,8 +145,37 @@ def research_report_figures(distribution: DataFrame, best_worst: DataFrame, perf
     return regimes.unionByName(months).unionByName(sector)
 
 
+def dashboard_panels(sector_cumulative: DataFrame, price_forecast: DataFrame, ewma_volatility: DataFrame,
+                     macro_correlation: DataFrame, asset_correlation: DataFrame, regime_share: DataFrame) -> DataFrame:
+    """All points of the six dashboard panels in one long table, ready to plot.
+
+    Every row of a source is one point: its panel, series, x (as text) and value, which may be null.
+    Cumulative returns are in percent, and sectors without a name are left out.  ``list_id`` tells the
+    watch lists of the correlation matrices apart and is null in all other panels.
+    """
+    def points(panel_name: str, df: DataFrame, series: str, x, value, list_id=F.lit(None)) -> DataFrame:
+        return df.select(F.lit(panel_name).alias("panel"), list_id.cast("bigint").alias("list_id"),
+                         F.col(series).alias("series"), x.cast("string").alias("x"), value.cast("double").alias("value"))
+
+    return reduce(DataFrame.unionByName, [
+        points("sector_cumulative", sector_cumulative.filter("sector IS NOT NULL"), "sector", F.col("date"),
+               100 * F.col("cumulative_return")),
+        points("price_forecast", price_forecast, "symbol", F.col("step"), F.col("value")),
+        points("ewma_volatility", ewma_volatility, "symbol", F.col("date"), F.col("ewma_vol")),
+        points("macro_correlation", macro_correlation, "symbol", F.col("factor"), F.col("correlation")),
+        points("asset_correlation", asset_correlation, "symbol_a", F.col("symbol_b"), F.col("correlation"),
+               F.col("list_id")),
+        points("regime_share", regime_share, "vol_regime", F.lit("all"), F.col("pct")),
+    ])
+
+
 def watchlist_risk_report(lists: DataFrame, prices: DataFrame, returns: DataFrame) -> DataFrame:
-    """One risk row per (list, member) for members with clean prices or returns."""
+    """One risk row per (list, member) for members with clean prices or returns.
+
+    Risk is computed for the symbols on a list only.
+    """
+    listed = watch_list_members(lists).select("symbol").distinct()
+    prices, returns = (df.join(listed, "symbol", "left_semi") for df in (prices, returns))
     known = prices.select("symbol").distinct().join(returns.select("symbol").distinct(), "symbol", "full_outer")
     members = watch_list_members(lists).join(known, "symbol", "left_semi")
     last = panel.last_price(prices).select("symbol", F.col("close_price").alias("last_price"))

@@ -6,12 +6,11 @@ rows, NaN and non-positive values, untrimmed sector names.  Each
 unusable, a quarantine table with a ``reason`` column).  Every rule is a
 grouping on the logical key.
 
-Repeated deliveries collapse map-side before any shuffle (a partial
-aggregation on the copy key), so even a hot group of copies ships at most
-one row per input partition.  The collapsed price versions are then
-hash-partitioned by ``symbol`` once: that exchange serves the
-``(symbol, date)`` winner selection and every later per-symbol window,
-aggregate or ``(symbol, date)`` join over the clean prices.
+Repeated deliveries collapse map-side before any shuffle, by hash
+aggregation without a sort, so even a hot group of copies ships at most
+one row per input partition.  The collapsed prices are then
+hash-partitioned by ``symbol`` once: that exchange serves every later
+per-symbol window, aggregate or ``(symbol, date)`` join over them.
 """
 
 from __future__ import annotations
@@ -59,13 +58,14 @@ def price_versions(raw: DataFrame) -> DataFrame:
     """One row per delivered version ``(symbol, date, loaded_at)``, copies collapsed.
 
     ``v`` is the version's (price, sector) when its price is valid, and
-    ``valid_at`` its ``loaded_at`` in that case (else null).
+    ``valid_at`` its ``loaded_at`` in that case (else null).  Rows that share
+    the key are copies of one another, so they collapse as whole rows.
     """
-    reason = price_reject_reason()
-    valid_at = F.when(reason.isNull(), F.col("loaded_at"))
-    return raw.groupBy("symbol", "date", "loaded_at").agg(
-        F.max_by(F.struct("close_price", "sector"), valid_at).alias("v"),
-        F.max(valid_at).alias("valid_at"),
+    valid = price_reject_reason().isNull()
+    return raw.select("symbol", "date", "loaded_at", "close_price", "sector").distinct().select(
+        "symbol", "date", "loaded_at",
+        F.when(valid, F.struct("close_price", "sector")).alias("v"),
+        F.when(valid, F.col("loaded_at")).alias("valid_at"),
     )
 
 
@@ -105,6 +105,13 @@ def ingest_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return winners_from_versions(by_symbol_partitions(price_versions(raw))), quarantine_prices(raw)
 
 
+def closing_prices(raw: DataFrame) -> DataFrame:
+    """The date, symbol and close_price of ``ingest_prices``, for work that needs no other column."""
+    latest = raw.filter(price_reject_reason().isNull()).groupBy("symbol", "date").agg(
+        F.max_by("close_price", "loaded_at").alias("close_price"))
+    return by_symbol_partitions(latest).select("date", "symbol", "close_price")
+
+
 def ingest_returns(raw: DataFrame) -> DataFrame:
     """One return per (symbol, date); NaN read as missing, null rows kept."""
     return raw.groupBy("date", "symbol").agg(F.max(nan_to_null("log_return")).alias("log_return"))
@@ -147,7 +154,7 @@ def ingest_splits(raw: DataFrame) -> DataFrame:
 
 
 def clean_prices(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_prices(read_raw(spark, base, "stock_prices"))[0]
+    return closing_prices(read_raw(spark, base, "stock_prices"))
 
 
 def clean_returns(spark: SparkSession, base: str) -> DataFrame:
