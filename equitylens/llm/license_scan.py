@@ -12,14 +12,19 @@ SPELLINGS = [("licence", "license"), ("isation", "ization"), ("ising", "izing"),
              ("judgement", "judgment"), ("favour", "favor"), ("whilst", "while"), ("fulfil ", "fulfill "), ("copyright owner", "copyright holder"),
              ("non commercial", "noncommercial"), ("sub license", "sublicense")]
 
+#: A sign anywhere, or 'copyright' with a (c) or a year anywhere behind it, or a (c) with a year.  Licences themselves
+#: speak of copyright holders, notices or treaties, and such words may come first in a wrapped line.
+COPYRIGHT_LINE = (r"©|^(portions )?copyright (?!(holder|owner|notice|statement|license|law|treaty|interest|and|or)s?\b)((c )?yyyy|(c )?year|by|(.* )?(c|\d{4}))( |$)"
+                  r"|^c (.* )?\d{4}( |$)|^all rights reserved$")
+
 
 def normalised_lines(text: Column) -> Column:
     """Lines in lower case without punctuation; copyright lines and empty lines are left out."""
-    words = F.regexp_replace(F.lower(F.replace(text, F.lit("©"), F.lit("copyright "))), r"[^\p{L}\p{N}\n]+", " ")
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
     for other, usual in SPELLINGS:
         words = F.replace(words, F.lit(other), F.lit(usual))
     lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
-    return F.filter(lines, lambda line: (line != "") & ~line.rlike(r"^(copyright|c) (c )?(\d{4}|by|holder)|^all rights reserved$"))
+    return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

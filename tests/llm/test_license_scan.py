@@ -1,6 +1,7 @@
 """Licence look-up on spelling variants, and on the notices that the sample documents end with."""
 
 import re
+import textwrap
 
 from equitylens.llm import license_scan
 from equitylens.llm.license_texts import ISC, MIT, known_texts
@@ -30,3 +31,14 @@ def test_every_notice_is_found(spark, data_root):
     rows = license_scan.license_report(spark, base).collect()
     noticed = {i for i, t in texts.items() if re.search(r"(?m)^.*[Ll]icensed? .*$|^.*License\.$", t or "")}
     assert len(rows) == len(texts) and noticed and {r.doc_id for r in rows if r.licenses} == noticed
+
+
+def test_copyright_lines_with_names_first_and_wrapped_texts(spark):
+    known = spark.createDataFrame(known_texts(), "license string, text string")
+    # Copyright lines made up for the test.
+    owners = ["Copyright (c) Microsoft Corporation.", "Copyright (c) Jane Doe 2019", "Copyright Jane Doe, 2019-2021", "Jane Doe © 2019", "(c) Jane Doe 2019",
+              "Copyright (c) <year> <copyright holders>", "Portions Copyright (C) 1998 Jane Doe", "Copyright 2019 Jane Doe. All rights reserved."]
+    texts = [f"MIT License\n\n{owner}\n\n{MIT}" for owner in owners] + [MIT.replace("OR COPYRIGHT", "OR\nCOPYRIGHT")] + ["\n".join(textwrap.wrap(MIT, n)) for n in range(20, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    missed = [texts[r.doc_id] for r in license_scan.find_licenses(docs, known).collect() if r.licenses != ["MIT"] or not r.whole_text]
+    assert not missed
