@@ -1,16 +1,16 @@
-"""Licence detection by digests of whole normalised texts."""
+"""Licence detection by digests of whole normalised texts, and by the headers of source files."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.llm.license_texts import known_texts
+from equitylens.llm.license_texts import HEADERS, known_texts
 
 #: Spellings that count as the same, replaced in this order on both sides of a comparison.
 SPELLINGS = [("licence", "license"), ("isation", "ization"), ("ising", "izing"), ("ised", "ized"), ("ise", "ize"), ("acknowledgement", "acknowledgment"),
              ("judgement", "judgment"), ("favour", "favor"), ("whilst", "while"), ("fulfil ", "fulfill "), ("copyright owner", "copyright holder"),
-             ("non commercial", "noncommercial"), ("sub license", "sublicense")]
+             ("non commercial", "noncommercial"), ("sub license", "sublicense"), ("https ", "http ")]
 
 #: A sign anywhere, or 'copyright' with a (c) or a year anywhere behind it, or a (c) with a year.  Licences themselves
 #: speak of copyright holders, notices or treaties, and such words may come first in a wrapped line.
@@ -27,30 +27,44 @@ def normalised_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 
-def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
+#: What of a text is compared with the known ones.
+HEADER, LINE, WHOLE = range(3)
+
+
+def find_licenses(docs: DataFrame, known: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Find the documents whose whole text, or a whole line, is a known licence text.
 
     ``docs`` has doc_id and text, ``known`` license and text (a licence may have several texts);
-    other columns are ignored.  Texts are compared after normalising case, punctuation, copyright
+    other columns are ignored.  ``headers`` has the same columns: a few short passages that state a
+    licence wherever they stand, also across lines, unless the whole text is a licence (which may quote
+    them).  Texts are compared after normalising case, punctuation, copyright
     lines and equivalent spellings.  Returns one row for each row given: doc_id, licenses (distinct
     identifiers, sorted), whole_text (the text as a whole is a licence) and n_lines (lines that are
     one).  A text that is null or has no words matches nothing.
     """
-    digests = (known.select("license", F.sha2(F.array_join(normalised_lines(F.col("text")), " "), 256).alias("digest"))
+    joined = lambda lines: F.array_join(lines, " ")
+    passages = [] if headers is None else [r[0] for r in headers.select(joined(normalised_lines(F.col("text")))).distinct().collect()]
+    known = known.select("license", "text") if headers is None else known.select("license", "text").union(headers.select("license", "text"))
+    digests = (known.select("license", F.sha2(joined(normalised_lines(F.col("text"))), 256).alias("digest"))
                .filter(F.col("digest") != F.sha2(F.lit(""), 256)).groupBy("digest").agg(F.sort_array(F.collect_set("license")).alias("licenses")))
-    lines = docs.select("doc_id", normalised_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    whole = F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("text"))
-    units = F.concat(F.array(whole), F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text"))))
-    found = (lines.select("doc_id", F.inline(units)).select("doc_id", "whole", F.sha2("text", 256).alias("digest"))
+    lines = docs.select("doc_id", normalised_lines(F.coalesce("text", F.lit(""))).alias("lines")).select("doc_id", "lines", joined("lines").alias("words"))
+    unit = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+    units = [F.array(unit(WHOLE, F.col("words"))), F.transform("lines", lambda line: unit(LINE, line))]
+    if passages:
+        stated = [F.when(F.contains(F.concat(F.lit(" "), "words", F.lit(" ")), F.lit(f" {x} ")), F.lit(x)) for x in passages]
+        units.append(F.transform(F.array_compact(F.array(*stated)), lambda x: unit(HEADER, x)))
+    every = lambda licenses: F.array_sort(F.array_distinct(F.flatten(F.collect_set(licenses))))
+    found = (lines.select("doc_id", F.inline(F.concat(*units))).select("doc_id", "kind", F.sha2("text", 256).alias("digest"))
              .join(digests, "digest").groupBy("doc_id").agg(
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"),
-                 F.max("whole").alias("whole_text"), F.sum(F.when(F.col("whole"), 0).otherwise(1)).alias("n_lines")))
+                 F.when(F.max("kind") == WHOLE, every(F.when(F.col("kind") != HEADER, F.col("licenses")))).otherwise(every(F.col("licenses"))).alias("licenses"),
+                 (F.max("kind") == WHOLE).alias("whole_text"), F.count_if(F.col("kind") == LINE).alias("n_lines")))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("whole_text", F.lit(False)).alias("whole_text"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
 
 
 def license_report(spark: SparkSession, base: str) -> DataFrame:
-    """The licences that each document's text or lines state."""
+    """The licences that each document's text, lines or file header state."""
     known = spark.createDataFrame(known_texts(), "license string, text string")
-    return find_licenses(spark.read.parquet(f"{base}/documents.parquet"), known)
+    headers = spark.createDataFrame(HEADERS, "license string, text string")
+    return find_licenses(spark.read.parquet(f"{base}/documents.parquet"), known, headers)

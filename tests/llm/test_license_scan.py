@@ -4,7 +4,7 @@ import re
 import textwrap
 
 from equitylens.llm import license_scan
-from equitylens.llm.license_texts import ISC, MIT, known_texts
+from equitylens.llm.license_texts import BSD_3, HEADERS, ISC, LONG_TEXTS, MIT, known_texts
 
 
 def test_variants_and_odd_texts(spark):
@@ -42,3 +42,22 @@ def test_copyright_lines_with_names_first_and_wrapped_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     missed = [texts[r.doc_id] for r in license_scan.find_licenses(docs, known).collect() if r.licenses != ["MIT"] or not r.whole_text]
     assert not missed
+
+
+def test_long_texts_and_file_headers(spark):
+    known, headers = (spark.createDataFrame(x, "license string, text string") for x in (known_texts(), HEADERS))
+    full = {path.stem: path.read_text() for path in LONG_TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} == set(full)
+    apache = full["Apache-2.0"]
+    header = apache[apache.index("Copyright [yyyy]"):].replace("[yyyy] [name of copyright owner]", "2019 A. Person")
+    gnu = full["GPL-3.0-only"]
+    program = gnu[gnu.index("    This program is free"):gnu.index("Also add information")]
+    commented = lambda text: "/*\n" + "".join(f" * {line.strip()}\n" for line in text.splitlines()) + " */\nint x = 1;\n"
+    texts = [(text, [name], True) for name, text in full.items()]
+    texts += [(apache[:apache.index("APPENDIX")], ["Apache-2.0"], True), (apache.replace("[yyyy] [name of copyright owner]", "2019 A. Person"), ["Apache-2.0"], True),
+              (gnu.replace("https:", "http:"), ["GPL-3.0-only"], True),
+              (BSD_3, ["BSD-3-Clause"], True), (commented(header), ["Apache-2.0"], False), (commented(program), ["GPL-3.0-or-later"], False),
+              (commented(program.replace("either version 3 of the License, or", "version 3 of the License.")).replace("(at your option) any later version.", ""), ["GPL-3.0-only"], False)]
+    docs = spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = sorted(license_scan.find_licenses(docs, known, headers).collect())
+    assert [(r.licenses, r.whole_text) for r in rows] == [t[1:] for t in texts]
