@@ -2,7 +2,9 @@
 
 Every run of a few words (k-gram) is hashed, and of each window of consecutive hashes the smallest is
 kept, the rightmost of equals, with its place.  Two texts that share a passage of at least
-``window + gram - 1`` words therefore share a fingerprint entry inside it.
+``window + gram - 1`` words therefore share a fingerprint entry inside it.  In long runs without white
+space, as in Chinese or Thai, every character starts a word of a few characters, so that k-grams move on
+by one character and an insertion changes only those around it.
 """
 
 from __future__ import annotations
@@ -15,8 +17,11 @@ from pyspark.sql import functions as F
 from equitylens.llm.exact_copies import lower_ascii
 from equitylens.sources.storage import shared_root
 
-#: A longer run without white space counts as several words, so that texts without blanks are covered.
-WORDS = r"[^\x20\x09-\x0D]{1,24}"
+BLACK = r"[^\x20\x09-\x0D]"
+#: A run of up to 24 characters without white space is one word.
+SHORT_RUN = f"(?<!{BLACK}){BLACK}{{1,24}}+(?!{BLACK})"
+#: Group 1 is the word; in a longer run it has up to 4 characters, and the next one starts a character later.
+WORDS = f"(?=({SHORT_RUN}|{BLACK}{{1,4}}))(?:{SHORT_RUN}|{BLACK})"
 #: An entry is a long: the hash in its upper bits, below them the place, counted down.
 PLACE_BITS = 31
 LAST_PLACE = (1 << PLACE_BITS) - 1
@@ -52,7 +57,7 @@ def fingerprint(text: Column, gram: int = 5, window: int = 8) -> Column:
             least = let(least, doubled(1 << k))
         return F.when(F.size(words) > 0, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
 
-    return let(F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORDS), F.lit(0)), winnowed)
+    return let(F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORDS), F.lit(1)), winnowed)
 
 
 def place(entry: Column) -> Column:

@@ -43,6 +43,16 @@ def test_entries_and_match_guarantee(spark):
     assert pairs.filter(near > 0).count() == 40
 
 
+def test_texts_without_blanks_survive_insertions(spark):
+    rng = random.Random(7)
+    # Made-up texts: random Chinese characters.
+    one, other = ("".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(3000)) for _ in range(2))
+    pairs = [(one, "新" + one), (one, one[:1500] + "新" + one[1500:]), (one, other[:1001] + one[1000:1019] + other[1020:]), (one, other)]
+    near = winnowing.likeness(*[winnowing.hashes_of(winnowing.fingerprint(F.col(c))) for c in "ab"])
+    start, middle, passage, none = (r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(near).collect())
+    assert start > 0.95 and middle > 0.95 and passage > 0 and none == 0
+
+
 @pytest.mark.parametrize("at_once", [100_000, 3])
 def test_order_over_sparse_ids_and_odd_texts(spark, monkeypatch, at_once):
     monkeypatch.setattr(winnowing, "ORDERED_AT_ONCE", at_once)
