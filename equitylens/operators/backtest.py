@@ -9,10 +9,12 @@ sorted window pass and one batched solve.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylens.operators.autoregression import _solve_udf, forecast_expr, walk_forward_frame
+from equitylens.operators.returns import by_symbol
+from equitylens.operators.smoothing import exp_smoothing
 
 
 def walk_forward_forecasts(prices: DataFrame, train_frac: float = 0.8, horizon: int = 5,
@@ -61,3 +63,25 @@ def forecast_metrics(forecasts: DataFrame, symbols: DataFrame) -> DataFrame:
     return symbols.select("symbol").join(per, "symbol", "left").select(
         "symbol", "rmse", "mae", "mape", "direction_pct",
         F.coalesce("n_forecasts", F.lit(0)).cast("bigint").alias("n_forecasts"))
+
+
+def forecast_model_comparison(prices: DataFrame, alpha: float = 0.3, horizon: int = 5) -> DataFrame:
+    """Score the autoregression against exponential smoothing and the last price, at the same origins.
+
+    The two baselines forecast every step as the smoothed value and the price of the last row before the
+    origin.  One row per symbol and model; ``rmse_ratio`` is the model's rmse over that of the last price.
+    Errors within ``1e-9`` of the price are rounding and count as none.
+    """
+    known = exp_smoothing(prices, alpha).select("symbol", F.row_number().over(by_symbol()).cast("bigint").alias("origin"), "smoothed", "close_price")
+    scored = walk_forward_forecasts(prices, horizon=horizon).join(known, ["symbol", "origin"])
+    models = {"ar": "forecast", "exp_smoothing": "smoothed", "last_value": "close_price"}
+
+    def scores(forecast: str) -> Column:
+        gap = F.abs(F.col("actual") - F.col(forecast))
+        error = F.when(gap > 1e-9 * F.abs("actual"), gap).otherwise(0.0)
+        return F.struct(F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("mae"), (F.avg(error / F.greatest(F.abs("actual"), F.lit(1e-8))) * 100).alias("mape"))
+
+    per = scored.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), *[scores(forecast).alias(model) for model, forecast in models.items()])
+    rows = F.array(*[F.struct(F.lit(model).alias("model"), F.col(model).alias("s")) for model in models])
+    return (prices.select("symbol").distinct().join(per, "symbol", "left").select("symbol", "n", F.col("last_value.rmse").alias("base"), F.inline(rows))
+            .select("symbol", "model", "s.rmse", "s.mae", "s.mape", F.try_divide("s.rmse", F.col("base")).alias("rmse_ratio"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_forecasts")))

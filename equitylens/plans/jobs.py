@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.operators import (adjusted, autoregression, backtest, correlation, diagnostics, monthly, panel,
-                                  quality, returns as rets, risk, sectors, smoothing, trading)
+from equitylens.operators import (adjusted, arima, autoregression, backtest, correlation, diagnostics, monthly,
+                                  order_selection, panel, quality, returns as rets, risk, sectors, smoothing, trading)
 from equitylens.plans import research
 from equitylens.sources import csv_io, ingest, tables
 from equitylens.sources.ingest import with_clean
@@ -315,6 +315,23 @@ def forecast_metrics(spark: SparkSession, base: str) -> DataFrame:
     return backtest.forecast_metrics(backtest.walk_forward_forecasts(prices), prices.select("symbol").distinct())
 
 
+def ar_order_selection(spark: SparkSession, base: str) -> DataFrame:
+    return order_selection.ar_order_selection(split_adjusted_prices(spark, base))
+
+
+def augmented_unit_root_test(spark: SparkSession, base: str) -> DataFrame:
+    return order_selection.augmented_unit_root_tests(split_adjusted_prices(spark, base), _returns(spark, base))
+
+
+def arima_fit(spark: SparkSession, base: str) -> DataFrame:
+    return arima.arima_fit(split_adjusted_prices(spark, base))
+
+
+def forecast_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return backtest.forecast_model_comparison(
+        split_adjusted_prices(spark, base).select("date", "symbol", F.col("adjusted_close").alias("close_price")))
+
+
 def exp_smoothing(spark: SparkSession, base: str) -> DataFrame:
     return smoothing.exp_smoothing(_prices(spark, base))
 
