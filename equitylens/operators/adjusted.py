@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylens.operators.returns import by_symbol
+from equitylens.sources.ingest import with_clean
 
 #: Prices this close (relative) are equal: adjusting a price rounds it.
 SAME_PRICE = 1e-9
@@ -44,3 +45,16 @@ def drawdown_episodes(prices: DataFrame, value: str = "adjusted_close") -> DataF
         F.max("peak").alias("peak_price"), F.min("p").alias("trough_price"), F.count(F.lit(1)).alias("n_rows"))
         .select("symbol", "peak_date", "trough_date", "recovery_date", "peak_price", "trough_price",
                 ((F.col("trough_price") - F.col("peak_price")) / F.col("peak_price")).alias("drawdown_pct"), "n_rows"))
+
+
+#: DuckDB tables of usable splits and of adjusted prices, for the statements that build on them.
+ADJUSTED_CTE_SQL = """
+splits AS (
+  SELECT symbol, ex_date, max(share_factor) AS share_factor FROM stock_splits
+  WHERE share_factor > 0 AND isfinite(share_factor) GROUP BY symbol, ex_date),
+adjusted AS (
+  SELECT p.date, p.symbol, any_value(p.close_price) AS close_price, coalesce(product(s.share_factor), 1.0) AS adjustment,
+         any_value(p.close_price) / coalesce(product(s.share_factor), 1.0) AS adjusted_close
+  FROM clean_prices p LEFT JOIN splits s ON s.symbol = p.symbol AND s.ex_date > p.date GROUP BY p.date, p.symbol)"""
+
+SPLIT_ADJUSTED_PRICES_SQL = with_clean("SELECT * FROM adjusted", ADJUSTED_CTE_SQL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equitylens.sources.ingest import with_clean
+from equitylens.sources.ingest import FACTORS, with_clean
 
 
 def pivot_panel(long: DataFrame, value: str, columns: list[str], index: str = "date",
@@ -123,6 +123,18 @@ def macro_join(returns: DataFrame, factors: DataFrame) -> DataFrame:
         "date", "symbol", "log_return", "repo_rate", "cpi", "usd_inr", "crude_oil", "nifty_vix")
 
 
+def macro_join_as_of(returns: DataFrame, factors: DataFrame, max_age: int = 7) -> DataFrame:
+    """Each return row with every factor's latest non-null level, at most ``max_age`` calendar days old.
+
+    A level holds for its own date and the ``max_age`` days after it, so the factors become one row for
+    each of these days and the returns are joined by date alone.
+    """
+    held = factors.select("*", F.posexplode(F.sequence(F.lit(0), F.lit(max_age))).alias("_at", "_age"))
+    latest = [F.min_by(f, F.when(F.col(f).isNotNull(), F.col("_age"))).alias(f) for f in FACTORS]
+    levels = held.groupBy(F.date_add("date", F.col("_age")).alias("date")).agg(*latest)
+    return returns.join(levels, "date", "left").select("date", "symbol", "log_return", *FACTORS)
+
+
 SELECT_SYMBOLS_SQL = with_clean("""
 SELECT m.list_id, r.date, r.symbol, r.log_return
 FROM members_clean m JOIN clean_returns r ON m.symbol = r.symbol""", """
@@ -172,3 +184,9 @@ def ordered_output(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 ORDERED_OUTPUT_SQL = with_clean("SELECT * FROM clean_returns ORDER BY symbol, date")
+
+MACRO_JOIN_AS_OF_SQL = with_clean(
+    "SELECT r.date, r.symbol, r.log_return, "
+    + ", ".join(f"CASE WHEN r.date - {f}_days.date <= 7 THEN {f}_days.{f} END AS {f}" for f in FACTORS)
+    + " FROM clean_returns r "
+    + " ".join(f"ASOF LEFT JOIN (SELECT date, {f} FROM clean_factors WHERE {f} IS NOT NULL) {f}_days ON r.date >= {f}_days.date" for f in FACTORS))

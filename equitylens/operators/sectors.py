@@ -147,3 +147,34 @@ def sector_regime_distribution(regimes: DataFrame, metadata: DataFrame) -> DataF
     days = (regimes.join(metadata.select("symbol", "sector"), "symbol")
             .groupBy("sector", F.date_format("date", "yyyy-MM").alias("year_month"), "vol_regime").agg(F.count(F.lit(1)).alias("days")))
     return days.withColumn("pct", 100.0 * F.col("days") / F.sum("days").over(Window.partitionBy(*keys)))
+
+
+def return_rollup(with_sector: DataFrame) -> DataFrame:
+    """Returns per sector and month, per sector, per month and in total, in one table.
+
+    ``level`` names what a row sums up, and so tells the symbols without a sector from a total.  Returns
+    are first summed up per symbol and month; only these sums are grouped four times.  Days are equally weighted.
+    """
+    r = F.col("log_return")
+    months = with_sector.groupBy("sector", F.date_format("date", "yyyy-MM").alias("year_month"), "symbol").agg(
+        F.count(r).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("s2"), F.count_if(r > 0).alias("up"))
+    levels = months.groupingSets([["sector", "year_month"], ["sector"], ["year_month"], []], "sector", "year_month").agg(
+        F.grouping_id().alias("_level"), F.count_distinct("symbol").alias("n_symbols"), *[F.sum(c).alias(c) for c in ("n", "s", "s2", "up")])
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    spread = F.greatest(F.col("s2") - F.col("s") * F.col("s") / n, F.lit(0.0))
+    name = F.element_at(F.array(*map(F.lit, ("sector_month", "sector", "month", "total"))), F.col("_level").cast("int") + 1)
+    return levels.filter("n_symbols > 0").select(
+        name.alias("level"), "sector", "year_month", F.col("n_symbols").cast("bigint").alias("n_symbols"), n.alias("n_returns"),
+        F.when(n > 0, F.col("s") / n).alias("avg_return"), F.when(n > 1, F.sqrt(spread / (n - 1))).alias("volatility"), F.when(n > 0, 100.0 * F.col("up") / n).alias("up_pct"))
+
+
+_ROLLUP_COLUMNS_SQL = """count(DISTINCT symbol)::BIGINT AS n_symbols, count(log_return)::BIGINT AS n_returns, avg(log_return) AS avg_return,
+       stddev_samp(log_return) AS volatility, 100.0 * count(*) FILTER (WHERE log_return > 0) / nullif(count(log_return), 0) AS up_pct
+FROM by_month"""
+
+RETURN_ROLLUP_SQL = with_clean(f"""
+SELECT 'sector_month' AS level, sector, year_month, {_ROLLUP_COLUMNS_SQL} GROUP BY sector, year_month
+UNION ALL SELECT 'sector', sector, NULL, {_ROLLUP_COLUMNS_SQL} GROUP BY sector
+UNION ALL SELECT 'month', NULL, year_month, {_ROLLUP_COLUMNS_SQL} GROUP BY year_month
+UNION ALL SELECT 'total', NULL, NULL, {_ROLLUP_COLUMNS_SQL} HAVING count(*) > 0""", SECTOR_DAILY_CTE_SQL + """,
+by_month AS (SELECT *, strftime(date, '%Y-%m') AS year_month FROM with_sector)""")

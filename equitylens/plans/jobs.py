@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.operators import (adjusted, arima, autoregression, backtest, correlation, diagnostics, monthly,
-                                  order_selection, panel, quality, returns as rets, risk, sectors, smoothing, trading)
+from equitylens.operators import (adjusted, arima, autoregression, backtest, correlation, diagnostics, events,
+                                  factor_model, momentum, monthly, order_selection, panel, quality, returns as rets,
+                                  risk, sectors, smoothing, tail_risk, trading)
 from equitylens.plans import research
 from equitylens.sources import csv_io, ingest, tables
 from equitylens.sources.ingest import with_clean
@@ -198,6 +199,33 @@ def sector_macro_correlation(spark: SparkSession, base: str) -> DataFrame:
     return sectors.sector_macro_correlation(_daily(spark, base), _factors(spark, base))
 
 
+def return_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return sectors.return_rollup(attach_sector(spark, base))
+
+
+def split_event_study(spark: SparkSession, base: str) -> DataFrame:
+    return events.split_event_study(_returns(spark, base), ingest.clean_splits(spark, base),
+                                    ingest.read_raw(spark, base, "trading_calendar"))
+
+
+def value_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Store one quantile sketch per symbol and month, and read all periods off the stored sketches."""
+    stored = tables.write_table_replace(tail_risk.month_sketches(_returns(spark, base)), job_dir(spark, "return_sketches"), ("symbol",))
+    return tail_risk.value_at_risk(stored)
+
+
+def volatility_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return tail_risk.volatility_backtest(_returns(spark, base))
+
+
+def momentum_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return momentum.momentum_backtest(split_adjusted_prices(spark, base))
+
+
+def price_history_as_known(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.price_history(ingest.read_raw(spark, base, "stock_prices"))
+
+
 def monthly_performance(spark: SparkSession, base: str) -> DataFrame:
     return monthly.monthly_performance(_returns(spark, base))
 
@@ -248,6 +276,14 @@ def macro_join(spark: SparkSession, base: str) -> DataFrame:
     return panel.macro_join(_returns(spark, base), _factors(spark, base))
 
 
+def macro_join_as_of(spark: SparkSession, base: str) -> DataFrame:
+    return panel.macro_join_as_of(_returns(spark, base), _factors(spark, base))
+
+
+def macro_factor_model(spark: SparkSession, base: str) -> DataFrame:
+    return factor_model.macro_factor_model(macro_join_as_of(spark, base))
+
+
 def macro_correlation(spark: SparkSession, base: str) -> DataFrame:
     return correlation.macro_correlation(panel.macro_join(_returns(spark, base), _factors(spark, base)))
 

@@ -15,7 +15,7 @@ per-symbol window, aggregate or ``(symbol, date)`` join over them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equitylens.functions.columns import nan_to_null, positive_or_null
@@ -112,6 +112,18 @@ def closing_prices(raw: DataFrame) -> DataFrame:
     return by_symbol_partitions(latest).select("date", "symbol", "close_price")
 
 
+def price_history(raw: DataFrame) -> DataFrame:
+    """Every valid price with the time span in which it was the known one: revisions by symbol and date.
+
+    ``known_until`` is null for the current price.  Prices known at an instant have ``known_from`` up to
+    it and ``known_until`` behind it; they are the clean prices of the rows loaded by then.
+    """
+    known = raw.filter(price_reject_reason().isNull()).groupBy("symbol", "date", "loaded_at").agg(F.max("close_price").alias("close_price"))
+    by_arrival = Window.partitionBy("symbol", "date").orderBy("loaded_at")
+    return known.select("symbol", "date", F.row_number().over(by_arrival).cast("bigint").alias("revision"), "close_price",
+                        F.col("loaded_at").alias("known_from"), F.lead("loaded_at").over(by_arrival).alias("known_until"))
+
+
 def ingest_returns(raw: DataFrame) -> DataFrame:
     """One return per (symbol, date); NaN read as missing, null rows kept."""
     return raw.groupBy("date", "symbol").agg(F.max(nan_to_null("log_return")).alias("log_return"))
@@ -238,3 +250,8 @@ INGEST_RETURNS_SQL = with_clean("SELECT * FROM clean_returns")
 INGEST_VOLUME_SQL = with_clean("SELECT * FROM clean_volume")
 INGEST_METADATA_SQL = with_clean("SELECT * FROM clean_metadata")
 INGEST_MACRO_SQL = with_clean("SELECT * FROM clean_factors")
+
+PRICE_HISTORY_SQL = """
+SELECT symbol, date, row_number() OVER w AS revision, close_price, loaded_at AS known_from, lead(loaded_at) OVER w AS known_until
+FROM (SELECT DISTINCT symbol, date, loaded_at, close_price FROM stock_prices WHERE NOT isnan(close_price) AND close_price > 0)
+WINDOW w AS (PARTITION BY symbol, date ORDER BY loaded_at)"""

@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("stock_prices", "stock_returns", "stock_volume", "stock_metadata", "watch_lists", "macro_indicators")
+TABLES = ("stock_prices", "stock_returns", "stock_volume", "stock_metadata", "watch_lists", "macro_indicators", "stock_splits",
+          "trading_calendar")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
