@@ -6,17 +6,23 @@ operators that use them stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-sided 5% critical value of the standard normal distribution.
 NORMAL_95_TWO_SIDED = 1.959963984540054
 
-# Up to here the series of the normal CDF is used, beyond it the continued fraction of its tail.
-_SERIES_TO = 3.0
-_SERIES_TERMS = 50
-_FRACTION_TERMS = 80
-_ROOT_TWO_PI = 2.5066282746310002
+# Coefficients of the polynomial in ``two_sided_normal_p``, from the constant up: a Chebyshev fit to
+# log(erfc(x) * exp(x * x) / t) over all x >= 0, with t = 2 / (2 + x), as powers of 2 * t - 1.
+_TAIL = (
+    -0.6717940840566908, 0.6726432239778205, 0.04734330684146408, -0.04689561024559778, -0.009872689345622363,
+    0.008824938932806238, 0.0017589331617419025, -0.0023458170199482263, -0.00014624290575506124,
+    0.000673708970519951, -9.375853425383435e-05, -0.0001744258230664335, 7.14900140459435e-05,
+    3.206555025103898e-05, -3.0411370045109142e-05, -4.066566797490134e-07, 8.94132727852391e-06,
+    -2.3524664102309887e-06, -1.7046857542868377e-06, 8.546256581399615e-07, 1.5643124236717474e-07,
+    -1.1810303803907163e-07, 1.3800271262609253e-09)
 
 
 def col_of(c: str | Column) -> Column:
@@ -68,12 +74,7 @@ def clamp_unit(r: Column) -> Column:
 def two_sided_normal_p(z: str | Column) -> Column:
     """``2 * (1 - Phi(|z|))`` in double precision, far into the tail."""
     a = F.abs(col_of(z))
-    near, far = F.least(a, F.lit(_SERIES_TO)), F.greatest(a, F.lit(_SERIES_TO))
-    series = F.lit(1.0)
-    for k in range(_SERIES_TERMS, 0, -1):
-        series = 1.0 + series * near * near / (2.0 * k + 1.0)
-    fraction = far
-    for k in range(_FRACTION_TERMS, 0, -1):
-        fraction = far + float(k) / fraction
-    density = F.exp(-a * a / 2.0) / _ROOT_TWO_PI
-    return F.when(a <= _SERIES_TO, 1.0 - 2.0 * a * density * series).otherwise(2.0 * density / fraction)
+    t = 2.0 / (2.0 + a / math.sqrt(2.0))
+    # Folding over an array keeps the polynomial a short expression, evaluated once for each row.
+    power = F.aggregate(F.array(*map(F.lit, reversed(_TAIL))), F.lit(0.0), lambda sum_, c: sum_ * (2.0 * t - 1.0) + c)
+    return t * F.exp(power - a * a / 2.0)

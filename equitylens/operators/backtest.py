@@ -13,22 +13,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylens.operators.autoregression import _solve_udf, forecast_expr, walk_forward_frame
+from equitylens.operators.diagnostics import unit_root_statistic, unit_root_sums
 from equitylens.operators.returns import by_symbol
 from equitylens.operators.smoothing import exp_smoothing
 
 
+def is_origin(train_frac: float, horizon: int) -> Column:
+    """Whether a row of ``walk_forward_frame`` is the last one before an origin."""
+    first = F.floor(F.lit(float(train_frac)) * F.col("n"))
+    return (F.col("pos") >= first) & (((F.col("pos") - first) % horizon) == 0) & (F.col("pos") < F.col("n") - horizon)
+
+
+def is_fitted(p: int, d: int) -> Column:
+    """Whether the rows up to this one are enough for a model."""
+    return (F.col("pos") - d) > (p + 5)
+
+
 def walk_forward_forecasts(prices: DataFrame, train_frac: float = 0.8, horizon: int = 5,
                            p: int = 2, d: int = 1) -> DataFrame:
     """One row per scored origin and step: forecast paired with the actual price.
 
     Origins whose training prefix is too short to fit give no rows.
     """
-    frame = walk_forward_frame(prices, p, d, horizon)
-    i0 = F.floor(F.lit(float(train_frac)) * F.col("n"))
-    origin = F.col("pos")
-    is_origin = (origin >= i0) & (((origin - i0) % horizon) == 0) & (origin < F.col("n") - horizon)
-    fitted = (origin - d) > (p + 5)
-    origins = frame.filter(is_origin & fitted).select(
+    frame, origin = walk_forward_frame(prices, p, d, horizon), F.col("pos")
+    origins = frame.filter(is_origin(train_frac, horizon) & is_fitted(p, d)).select(
         "symbol", origin.cast("bigint").alias("origin"), "hist", "levels", "actuals", "dates",
         _solve_udf("gram", "xty").alias("coefficients"))
     fc = forecast_expr(F.col("coefficients"), F.col("hist"), F.col("levels"), horizon, p, d)
@@ -65,6 +73,40 @@ def forecast_metrics(forecasts: DataFrame, symbols: DataFrame) -> DataFrame:
         F.coalesce("n_forecasts", F.lit(0)).cast("bigint").alias("n_forecasts"))
 
 
+def price_models(prices: DataFrame, steps: int = 10, alpha: float = 0.3, train_frac: float = 0.8, horizon: int = 5, p: int = 2, d: int = 1) -> DataFrame:
+    """One row per symbol from one pass over its prices: model, forecasts, backtest scores and unit-root statistic.
+
+    The results are those of ``ar_fit``, ``ar_forecast``, ``forecast_metrics``, ``exp_smoothing_forecast``,
+    ``last_price`` and ``unit_root_test``.  A symbol's last row stands for one more origin, so its model is
+    solved together with those of the backtest.
+    """
+    frame = walk_forward_frame(prices, p, d, horizon).withColumn("before", F.lag("close_price").over(by_symbol()))
+    is_last = F.col("pos") == F.col("n")
+    fit = F.struct("pos", is_last.alias("is_last"), is_fitted(p, d).alias("is_fitted"), "gram", "xty", "hist", "levels", "actuals")
+    closes = F.sort_array(F.collect_list(F.struct("date", "close_price")))["close_price"]
+    per = frame.groupBy("symbol").agg(
+        F.collect_list(F.when(is_last | (is_origin(train_frac, horizon) & is_fitted(p, d)), fit)).alias("fits"), closes.alias("closes"),
+        unit_root_sums("close_price", "before").alias("sums"))
+    smoothed = F.aggregate(F.slice("closes", 2, F.size("closes")), F.col("closes")[0], lambda s, x: s * (1 - alpha) + x * alpha)
+    per = per.select("symbol", F.struct(unit_root_statistic("sums").alias("test_stat"), smoothed.alias("smoothed"), F.element_at("closes", -1).alias("last_price")).alias("own"), "fits")
+    solved = per.select("symbol", "own", F.inline("fits")).withColumn("coefficients", _solve_udf(F.when(F.col("is_fitted"), F.col("gram")), F.when(F.col("is_fitted"), F.col("xty"))))
+    ahead = forecast_expr(F.col("coefficients"), F.col("hist"), F.col("levels"), max(steps, horizon), p, d)
+    solved = solved.withColumn("ahead", F.when(F.col("is_fitted"), ahead))
+    block = F.struct("pos", F.arrays_zip(F.col("actuals").alias("x"), F.slice("ahead", 1, horizon).alias("f")).alias("pairs"))
+    per = solved.groupBy("symbol").agg(
+        F.first("own").alias("own"), F.max_by(F.struct("coefficients", F.slice("ahead", 1, steps).alias("forecast")), "pos").alias("model"),
+        F.flatten(F.sort_array(F.collect_list(F.when(~F.col("is_last"), block)))["pairs"]).alias("pairs"))
+    n = F.size("pairs")
+    mean = lambda values, count: F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, v: total + v), count.cast("double"))
+    errors = lambda f: F.transform("pairs", lambda r: f(F.abs(r["x"] - r["f"]), r["x"]))
+    same_way = F.zip_with(F.slice("pairs", 2, n), F.slice("pairs", 1, F.greatest(n - 1, F.lit(0))), lambda now, then: (
+        F.signum(now["x"] - then["x"]) == F.signum(now["f"] - then["f"])).cast("double"))
+    return per.select(
+        "symbol", "own.*", "model.*", F.sqrt(mean(errors(lambda e, _: e * e), n)).alias("rmse"), mean(errors(lambda e, _: e), n).alias("mae"),
+        (mean(errors(lambda e, x: e / F.greatest(F.abs(x), F.lit(1e-8))), n) * 100).alias("mape"),
+        F.when(n == 1, 50.0).when(n > 1, mean(same_way, n - 1) * 100).alias("direction_pct"), n.cast("bigint").alias("n_forecasts"))
+
+
 def forecast_model_comparison(prices: DataFrame, alpha: float = 0.3, horizon: int = 5) -> DataFrame:
     """Score the autoregression against exponential smoothing and the last price, at the same origins.
 

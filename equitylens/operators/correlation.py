@@ -6,26 +6,23 @@ Pearson correlation for each factor.
 ``cross_asset_correlation`` needs pairwise-complete statistics for every
 pair of watch-list members.  Emitting one row per pair and date would
 square the fact table, so the pair sums are computed as blocked matrix
-products instead: members are hashed into blocks of at most a few hundred
-symbols, every (block, block, date chunk) cell becomes one task that
+products instead: the members of a list are hashed into blocks of at most a
+few hundred symbols, every (list, block, block, date chunk) cell is one group that
 multiplies two dense masked matrices with NumPy, and the partial sums are
 added up across chunks by a grouped aggregation.  Work per task is bounded
 by ``block_size * chunk_days``; a watch list of thousands of members only
-adds tasks.  The pair statistics are computed once for the union of all
-members and shared by every list.
+adds tasks.  Blocks are formed within each list, so no pair is computed
+that no list asks for, and a list of a few symbols is a single block.
 """
 
 from __future__ import annotations
 
 import sys
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from equitylens.functions.columns import clamp_unit, guarded_corr
 from equitylens.sources.ingest import FACTORS, with_clean
@@ -46,76 +43,49 @@ def macro_correlation(joined: DataFrame) -> DataFrame:
     return wide.select("symbol", F.inline(pairs))
 
 
-PAIR_STATS_SCHEMA = T.StructType([
-    T.StructField("symbol_a", T.StringType()),
-    T.StructField("symbol_b", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("sa", T.DoubleType()),
-    T.StructField("sb", T.DoubleType()),
-    T.StructField("saa", T.DoubleType()),
-    T.StructField("sbb", T.DoubleType()),
-    T.StructField("sab", T.DoubleType()),
-])
+PAIR_STATS_SCHEMA = "list_id long, symbol_a string, symbol_b string, n long, sa double, sb double, saa double, sbb double, sab double"
 
 
 def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Masked Gram sums between the two symbol blocks present in one task."""
+    """Masked Gram sums between two symbol blocks of one list; pairs that share no date count 0."""
     bi, bj = int(pdf["pair_i"].iloc[0]), int(pdf["pair_j"].iloc[0])
-    wide = pdf.pivot_table(index="date", columns="symbol", values="x", aggfunc="first")
+    wide = pdf.pivot(index="date", columns="symbol", values="x")
     blk = pdf.drop_duplicates("symbol").set_index("symbol")["blk"]
     a_syms = [s for s in wide.columns if blk[s] == bi]
     b_syms = [s for s in wide.columns if blk[s] == bj]
-    xa = wide[a_syms].to_numpy(dtype=float)
-    xb = wide[b_syms].to_numpy(dtype=float)
-    ma, mb = ~np.isnan(xa), ~np.isnan(xb)
-    xa, xb = np.where(ma, xa, 0.0), np.where(mb, xb, 0.0)
-    fa, fb = ma.astype(float), mb.astype(float)
-    blocks = {
-        "n": fa.T @ fb, "sa": xa.T @ fb, "sb": fa.T @ xb,
-        "saa": (xa * xa).T @ fb, "sbb": fa.T @ (xb * xb), "sab": xa.T @ xb,
-    }
-    na, nb = len(a_syms), len(b_syms)
-    out = {
-        "symbol_a": np.repeat(np.array(a_syms, dtype=object), nb),
-        "symbol_b": np.tile(np.array(b_syms, dtype=object), na),
-    }
-    for k, m in blocks.items():
-        out[k] = m.reshape(-1)
-    res = pd.DataFrame(out)
+    xa, xb = wide[a_syms].to_numpy(dtype=float), wide[b_syms].to_numpy(dtype=float)
+    fa, fb = (~np.isnan(xa)).astype(float), (~np.isnan(xb)).astype(float)
+    xa, xb = np.nan_to_num(xa), np.nan_to_num(xb)
+    sums = {"n": fa.T @ fb, "sa": xa.T @ fb, "sb": fa.T @ xb, "saa": (xa * xa).T @ fb, "sbb": fa.T @ (xb * xb), "sab": xa.T @ xb}
+    res = pd.DataFrame({"list_id": pdf["list_id"].iloc[0], "symbol_a": np.repeat(np.array(a_syms, dtype=object), len(b_syms)),
+                        "symbol_b": np.tile(np.array(b_syms, dtype=object), len(a_syms)), **{k: m.reshape(-1) for k, m in sums.items()}})
     res["n"] = res["n"].round().astype("int64")
-    res = res[res["n"] > 0]
     if bi != bj:
-        mirror = res.rename(columns={"symbol_a": "symbol_b", "symbol_b": "symbol_a", "sa": "sb", "sb": "sa",
-                                     "saa": "sbb", "sbb": "saa"})
+        mirror = res.rename(columns={"symbol_a": "symbol_b", "symbol_b": "symbol_a", "sa": "sb", "sb": "sa", "saa": "sbb", "sbb": "saa"})
         res = pd.concat([res, mirror[res.columns]], ignore_index=True)
-    return res[[f.name for f in PAIR_STATS_SCHEMA.fields]]
+    return res
 
 
-def pairwise_return_stats(returns: DataFrame, symbols: DataFrame, block_size: int = 256,
-                          chunk_days: int = 366) -> DataFrame:
-    """Pairwise-complete sums of (centred) returns for every ordered pair of ``symbols``.
+def pairwise_return_stats(returns: DataFrame, members: DataFrame, block_size: int = 256, chunk_days: int = 366) -> DataFrame:
+    """Pairwise-complete sums of (centred) returns for every ordered pair of members of a list.
 
     Returns are centred by each symbol's overall mean first, which leaves
     correlations unchanged and keeps the raw-moment formula well conditioned.
     """
-    n_sym = symbols.count()
-    n_blocks = max(1, math.ceil(n_sym / block_size))
-    x = (
-        returns.filter(F.col("log_return").isNotNull())
-        .join(symbols, "symbol", "left_semi")
-        .withColumn("x", F.col("log_return") - F.avg("log_return").over(Window.partitionBy("symbol")))
-        .select("symbol", "date", "x",
-                F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int").alias("blk"),
-                F.floor(F.unix_date("date") / chunk_days).cast("int").alias("chunk"))
-    )
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
-    replicated = x.select("*", other).select(
-        "symbol", "date", "x", "blk", "chunk",
-        F.least("blk", "other").alias("pair_i"), F.greatest("blk", "other").alias("pair_j"))
-    partial = replicated.groupBy("pair_i", "pair_j", "chunk").applyInPandas(_block_pair_sums, PAIR_STATS_SCHEMA)
-    return partial.groupBy("symbol_a", "symbol_b").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
-        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"))
+    # A list with few members takes as many more days at a time.
+    size = F.count(F.lit(1))
+    sizes = members.groupBy("list_id").agg(F.ceil(size / block_size).cast("int").alias("blocks"),
+                                           (chunk_days * F.greatest(F.floor(block_size / size), F.lit(1))).alias("days"))
+    placed = members.join(sizes, "list_id").withColumn("blk", F.pmod(F.xxhash64("symbol"), F.col("blocks")).cast("int"))
+    centred = returns.filter(F.col("log_return").isNotNull()).select(
+        "symbol", "date", (F.col("log_return") - F.avg("log_return").over(Window.partitionBy("symbol"))).alias("x"))
+    rows = placed.join(centred, "symbol").withColumn("chunk", F.floor(F.unix_date("date") / F.col("days")).cast("int"))
+    # One more chunk holds every member without a value, so that pairs that share no date are found too.
+    every = placed.select("*", F.lit("1970-01-01").cast("date").alias("date"), F.lit(None).cast("double").alias("x"), F.lit(None).cast("int").alias("chunk"))
+    replicated = rows.unionByName(every).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "list_id", "symbol", "date", "x", "blk", "chunk", F.least("blk", "other").alias("pair_i"), F.greatest("blk", "other").alias("pair_j"))
+    partial = replicated.groupBy("list_id", "pair_i", "pair_j", "chunk").applyInPandas(_block_pair_sums, PAIR_STATS_SCHEMA)
+    return partial.groupBy("list_id", "symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
 
 
 def pair_correlation(stats: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
@@ -124,28 +94,20 @@ def pair_correlation(stats: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
     A side's centred sum of squares at or below ``rel_tol`` times its raw sum
     of squares is rounding noise and counts as zero variance.
     """
-    n = F.col("n").cast("double")
+    n = F.nullif(F.col("n"), F.lit(0)).cast("double")
     caa = F.col("saa") - F.col("sa") * F.col("sa") / n
     cbb = F.col("sbb") - F.col("sb") * F.col("sb") / n
     cab = F.col("sab") - F.col("sa") * F.col("sb") / n
     ok = (F.col("n") >= 2) & (caa > rel_tol * F.col("saa")) & (cbb > rel_tol * F.col("sbb"))
     r = F.when(F.col("symbol_a") == F.col("symbol_b"), F.lit(1.0)).otherwise(clamp_unit(cab / F.sqrt(caa * cbb)))
-    return stats.select("symbol_a", "symbol_b", F.when(ok, r).alias("correlation"), F.col("n").alias("n_dates"))
+    return stats.select("list_id", "symbol_a", "symbol_b", F.when(ok, r).alias("correlation"), F.col("n").alias("n_dates"))
 
 
 def cross_asset_correlation(members: DataFrame, returns: DataFrame, block_size: int = 256,
                             chunk_days: int = 366) -> DataFrame:
     """Correlation matrix per watch list over pairwise-complete dates, both orders and the diagonal."""
-    having = members.join(returns.select("symbol").distinct(), "symbol", "left_semi")
-    universe = having.select("symbol").distinct()
-    corr = pair_correlation(pairwise_return_stats(returns, universe, block_size, chunk_days))
-    a = having.select("list_id", F.col("symbol").alias("symbol_a"))
-    b = having.select("list_id", F.col("symbol").alias("symbol_b"))
-    # One output row per ordered member pair of a list is the result itself.
-    pairs = a.join(b, "list_id")
-    return pairs.join(corr, ["symbol_a", "symbol_b"], "left").select(
-        "list_id", "symbol_a", "symbol_b", "correlation",
-        F.coalesce(F.col("n_dates"), F.lit(0)).cast("bigint").alias("n_dates"))
+    having = members.join(returns.select("symbol").distinct(), "symbol", "left_semi").select("list_id", "symbol")
+    return pair_correlation(pairwise_return_stats(returns, having, block_size, chunk_days))
 
 
 MACRO_CORRELATION_SQL = with_clean(factor_correlation_sql("macro_joined", "symbol", "log_return"),

@@ -10,7 +10,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -20,6 +20,23 @@ from equitylens.operators.returns import by_symbol
 from equitylens.sources.ingest import with_clean
 
 
+def unit_root_sums(y: str, before: str) -> Column:
+    """The aggregate that ``unit_root_statistic`` needs, over rows with a value and the value before it."""
+    dy, x = F.col(y) - F.col(before), F.col(before)
+    return F.struct(F.regr_count(dy, x).alias("m"), F.regr_sxx(dy, x).alias("sxx"), F.regr_sxy(dy, x).alias("sxy"), F.regr_syy(dy, x).alias("syy"))
+
+
+def unit_root_statistic(sums: str) -> Column:
+    m, sxx, sxy, syy = (F.col(f"{sums}.{c}") for c in ("m", "sxx", "sxy", "syy"))
+    sse = syy - sxy * sxy / sxx
+    # An exact fit leaves rounding noise of syy, not a true error.
+    return F.coalesce(F.when((m >= 2) & (sxx > 0) & (sse > 1e-12 * syy), (sxy / sxx) / F.sqrt(sse / m / sxx)), F.lit(0.0))
+
+
+def unit_root_conclusion(statistic: str) -> Column:
+    return F.when(F.abs(statistic) > NORMAL_95_TWO_SIDED, F.lit("Stationary")).otherwise(F.lit("Non-Stationary"))
+
+
 def unit_root_test(series: DataFrame, value: str, label: str | None = None) -> DataFrame:
     """Regress ``dy[t]`` on a constant and ``y[t-1]`` per symbol; test the slope.
 
@@ -33,30 +50,11 @@ def unit_root_test(series: DataFrame, value: str, label: str | None = None) -> D
     critical value ``|t| > 1.959963984540054``.
     """
     w = by_symbol()
-    y = F.col(value)
-    prev = F.lag(value).over(w)
-    lagged = series.filter(y.isNotNull()).select("symbol", y.alias("y"), prev.alias("y_prev"))
-    dy = F.col("y") - F.col("y_prev")
-    x = F.col("y_prev")
-    stats = lagged.groupBy("symbol").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_obs"),
-        F.regr_count(dy, x).alias("m"),
-        F.regr_sxx(dy, x).alias("sxx"),
-        F.regr_sxy(dy, x).alias("sxy"),
-        F.regr_syy(dy, x).alias("syy"),
-    )
-    sse = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
-    ok = (F.col("m") >= 2) & (F.col("sxx") > 0)
-    # An exact fit leaves rounding noise of syy, not a true error.
-    t = F.when(ok & (sse > 1e-12 * F.col("syy")), (F.col("sxy") / F.col("sxx")) / F.sqrt(sse / F.col("m") / F.col("sxx")))
-    out = stats.select("symbol", "n_obs", F.coalesce(t, F.lit(0.0)).alias("test_stat"))
-    stationary = F.abs(F.col("test_stat")) > NORMAL_95_TWO_SIDED
-    out = out.select(
-        "symbol", "n_obs", "test_stat",
-        two_sided_normal_p(F.col("test_stat")).alias("p_value"),
-        stationary.alias("is_stationary"),
-        F.when(stationary, F.lit("Stationary")).otherwise(F.lit("Non-Stationary")).alias("conclusion"),
-    )
+    lagged = series.filter(F.col(value).isNotNull()).select("symbol", F.col(value).alias("y"), F.lag(value).over(w).alias("y_prev"))
+    stats = lagged.groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias("n_obs"), unit_root_sums("y", "y_prev").alias("sums"))
+    out = stats.select("symbol", "n_obs", unit_root_statistic("sums").alias("test_stat"))
+    out = out.select("*", two_sided_normal_p("test_stat").alias("p_value"), (F.abs("test_stat") > NORMAL_95_TWO_SIDED).alias("is_stationary"),
+                     unit_root_conclusion("test_stat").alias("conclusion"))
     if label is not None:
         out = out.select("symbol", F.lit(label).alias("series"), *[c for c in out.columns if c != "symbol"])
     return out
@@ -69,16 +67,23 @@ def unit_root_tests(prices: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def _lag_sums(returns: DataFrame, max_lags: int, value: str) -> DataFrame:
-    """Per symbol: n_obs, var and the sums s0, s1, ... of centred products at each lag."""
+    """Per symbol: n_obs, var, the sums s0, s1, ... of centred products at each lag, and the unit-root sums."""
     w = by_symbol()
     whole = Window.partitionBy("symbol")
     x = returns.filter(F.col(value).isNotNull()).select(
         "symbol", "date", F.col(value).alias("v_raw"), (F.col(value) - F.avg(value).over(whole)).alias("xc"))
     prods = [(F.col("xc") * F.lag("xc", k).over(w)).alias(f"p{k}") for k in range(max_lags + 1)]
-    return x.select("symbol", "v_raw", *prods).groupBy("symbol").agg(
+    return x.select("symbol", "v_raw", F.lag("v_raw").over(w).alias("v_before"), *prods).groupBy("symbol").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_obs"),
         F.var_pop("v_raw").alias("var"), (F.min("v_raw") < F.max("v_raw")).alias("varies"),
-        *[F.sum(f"p{k}").alias(f"s{k}") for k in range(max_lags + 1)])
+        *[F.sum(f"p{k}").alias(f"s{k}") for k in range(max_lags + 1)], unit_root_sums("v_raw", "v_before").alias("unit_root"))
+
+
+def return_diagnostics(returns: DataFrame, max_lags: int = 10, value: str = "log_return") -> DataFrame:
+    """One row per symbol from one pass over its returns: ``test_stat`` of the unit-root test, and ``acf`` from lag 0 on."""
+    lags = F.array(*[F.when(F.col("var") > 0, F.try_divide(F.col(f"s{k}"), F.col("n_obs") - k) / F.col("var")).otherwise(0.0) for k in range(max_lags + 1)])
+    return _lag_sums(returns, max_lags, value).select("symbol", unit_root_statistic("unit_root").alias("test_stat"),
+                                                      F.slice(lags, 1, F.least(F.col("n_obs"), F.lit(max_lags + 1)).cast("int")).alias("acf"))
 
 
 def acf(returns: DataFrame, max_lags: int = 20, value: str = "log_return") -> DataFrame:

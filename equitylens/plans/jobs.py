@@ -428,8 +428,8 @@ def watchlist_risk_report(spark: SparkSession, base: str) -> DataFrame:
     return research.watchlist_risk_report(_lists(spark, base), _prices(spark, base), _returns(spark, base))
 
 
-def export_results_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Export the five results; the clean inputs are ingested once and shared by the five writes.
+def export_results_csv(spark: SparkSession, base: str, names: tuple[str, ...] = research.EXPORTED_RESULTS) -> DataFrame:
+    """Export the five results, or those named; clean inputs are ingested once and shared by the writes.
 
     The returned counts are read from the written files, so the inputs are
     released as soon as the writes are done.
@@ -437,25 +437,26 @@ def export_results_csv(spark: SparkSession, base: str) -> DataFrame:
     inputs = [df.persist() for df in (_prices(spark, base), _returns(spark, base), _metadata(spark, base),
                                       _factors(spark, base))]
     try:
-        return research.export_results_csv(research.research_results(*inputs), job_dir(spark, "results"))
+        results = research.research_results(*inputs[:2], research.market_analyses(*inputs, register=False))
+        return research.export_results_csv({name: results[name] for name in names}, job_dir(spark, "results"))
     finally:
         for df in inputs:
             df.unpersist()
 
 
 def read_results_csv(spark: SparkSession, base: str) -> DataFrame:
-    path = f"{job_dir(spark, 'results_readback')}/forecast_summary"
-    summary = research.forecast_summary(research.series_analysis(_prices(spark, base), _returns(spark, base)))
-    csv_io.write_csv_replace(summary, path, ("symbol",))
-    return csv_io.read_csv(spark, path, csv_io.FORECAST_SUMMARY_SCHEMA)
+    """Export the forecast summary of these tables and read its files back."""
+    export_results_csv(spark, base, ("forecast_summary",))
+    return csv_io.read_csv(spark, f"{job_dir(spark, 'results')}/forecast_summary", csv_io.FORECAST_SUMMARY_SCHEMA)
 
 
 def research_run(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest and store the clean tables, run every analysis once over them, export five results."""
+    """Ingest and store the clean tables, run and store every analysis once over them, export five results."""
     root = job_dir(spark, "research_run")
     clean, quarantine = tables.ingest_all(spark, base)
     for name, bad in quarantine.items():
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
     stored, _ = tables.write_market_tables(clean, f"{root}/tables")
-    results = research.research_results(stored["prices"], stored["returns"], stored["metadata"], stored["factors"])
-    return research.export_results_csv(results, f"{root}/results")
+    analyses = research.market_analyses(stored["prices"], stored["returns"], stored["metadata"], stored["factors"], register=False)
+    analyses = {name: tables.write_table_replace(df, f"{root}/analyses/{name}") for name, df in analyses.items()}
+    return research.export_results_csv(research.research_results(stored["prices"], stored["returns"], analyses), f"{root}/results")

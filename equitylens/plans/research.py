@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equitylens.functions.columns import two_sided_normal_p
 from equitylens.operators import backtest, correlation, diagnostics, monthly, panel, risk, sectors, smoothing
-from equitylens.operators.autoregression import fit_models, forecast_expr, ar_forecast
+from equitylens.operators.autoregression import ar_forecast, fit_models
 from equitylens.sources.csv_io import count_csv_rows, write_csv_replace
 from equitylens.sources.ingest import watch_list_members, with_clean
 
@@ -66,43 +67,20 @@ def market_analytics(prices: DataFrame, returns: DataFrame, metadata: DataFrame,
     return count_rows(market_analyses(prices, returns, metadata, factors))
 
 
-def _acf_array(returns: DataFrame, lags: int) -> DataFrame:
-    a = diagnostics.acf(returns, max_lags=lags)
-    return a.groupBy("symbol").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("lag", "acf"))), lambda e: e["acf"]).alias("acf"))
-
-
-def series_analysis(prices: DataFrame, returns: DataFrame, p: int = 2, d: int = 1, steps: int = 10,
-                    acf_lags: int = 10, alpha: float = 0.3, train_frac: float = 0.8, horizon: int = 5) -> DataFrame:
-    """One row per symbol with clean prices: tests, ACF, model, forecast, backtest scores, smoothing."""
-    models = fit_models(prices, p, d)
-    base = models.select(
-        "symbol", "coefficients",
-        F.when(F.col("is_fitted"),
-               forecast_expr(F.col("coefficients"), F.col("hist"), F.col("levels"), steps, p, d)).alias("forecast"))
-    ur_p = diagnostics.unit_root_test(prices, "close_price").select(
-        "symbol", F.col("test_stat").alias("price_test_stat"), F.col("p_value").alias("price_p_value"),
-        F.col("conclusion").alias("price_conclusion"))
-    ur_r = diagnostics.unit_root_test(returns, "log_return").select(
-        "symbol", F.col("test_stat").alias("return_test_stat"), F.col("p_value").alias("return_p_value"),
-        F.col("conclusion").alias("return_conclusion"))
-    metrics = backtest.forecast_metrics(backtest.walk_forward_forecasts(prices, train_frac, horizon, p, d),
-                                        models.select("symbol"))
-    es = smoothing.exp_smoothing(prices, alpha).groupBy("symbol").agg(
-        F.array_repeat(F.max_by("smoothed", "date"), steps).alias("es_forecast"))
-    last = panel.last_price(prices).select("symbol", F.col("close_price").alias("last_price"))
-    out = (
-        base.join(ur_p, "symbol", "left")
-        .join(ur_r, "symbol", "left")
-        .join(_acf_array(returns, acf_lags), "symbol", "left")
-        .join(metrics, "symbol", "left")
-        .join(es, "symbol", "left")
-        .join(last, "symbol", "left")
-    )
-    return out.select(
-        "symbol", "price_test_stat", "price_p_value", "price_conclusion", "return_test_stat", "return_p_value",
-        "return_conclusion", "acf", "coefficients", "forecast", "rmse", "mae", "mape", "direction_pct",
-        "n_forecasts", "es_forecast", "last_price")
+def series_analysis(prices: DataFrame, returns: DataFrame, steps: int = 10, acf_lags: int = 10) -> DataFrame:
+    """One row per symbol with clean prices: tests, ACF, model, forecast, backtest scores, smoothing.
+
+    Each of the two series is read and sorted once.
+    """
+    def tests(name: str) -> list[Column]:
+        stat = f"{name}_test_stat"
+        return [F.col(stat), F.when(F.col(stat).isNotNull(), two_sided_normal_p(stat)).alias(f"{name}_p_value"),
+                F.when(F.col(stat).isNotNull(), diagnostics.unit_root_conclusion(stat)).alias(f"{name}_conclusion")]
+
+    models = backtest.price_models(prices, steps).withColumnRenamed("test_stat", "price_test_stat")
+    both = models.join(diagnostics.return_diagnostics(returns, acf_lags).withColumnRenamed("test_stat", "return_test_stat"), "symbol", "left")
+    return both.select("symbol", *tests("price"), *tests("return"), "acf", "coefficients", "forecast", "rmse", "mae", "mape", "direction_pct",
+                       "n_forecasts", F.array_repeat("smoothed", steps).alias("es_forecast"), "last_price")
 
 
 def forecast_summary(series: DataFrame) -> DataFrame:
@@ -204,19 +182,18 @@ def export_rounding(name: str, df: DataFrame) -> DataFrame:
 
 
 def export_results_csv(results: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write the five results as CSV folders with headers; report the data rows written."""
+    """Write results as CSV folders with headers, each replacing an earlier one; report the data rows written."""
     spark = next(iter(results.values())).sparkSession
     out = None
-    for name in EXPORTED_RESULTS:
+    for name in results:
         write_csv_replace(export_rounding(name, results[name]), f"{root}/{name}", EXPORT_KEYS[name])
         c = count_csv_rows(spark, f"{root}/{name}").select(F.lit(name).alias("result_name"), "row_count")
         out = c if out is None else out.unionByName(c)
     return out
 
 
-def research_results(prices: DataFrame, returns: DataFrame, metadata: DataFrame, factors: DataFrame) -> dict[str, DataFrame]:
-    """The five exported results over shared clean inputs."""
-    analyses = market_analyses(prices, returns, metadata, factors)
+def research_results(prices: DataFrame, returns: DataFrame, analyses: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five exported results over clean prices and returns and the market analyses of the same inputs."""
     return {
         "sector_performance": sectors.sector_performance(analyses["sector_daily_returns"]),
         "macro_correlation": correlation.macro_correlation(analyses["macro_join"]),
