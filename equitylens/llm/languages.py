@@ -27,10 +27,14 @@ SYMBOLS[65:91] = SYMBOLS[97:123]
 SYMBOLS[:65] = SYMBOLS[91:97] = SYMBOLS[123:128] = 0
 
 
-def trigrams(data: np.ndarray) -> np.ndarray:
-    """The bucket of the three symbols that end at each byte."""
+def trigrams(data: np.ndarray, rows: np.ndarray = np.zeros(1, np.int64)) -> np.ndarray:
+    """The bucket of the three symbols that end at each byte; before the start of each row are gaps."""
     symbols = np.concatenate((np.zeros(2, np.uint32), SYMBOLS[data]))
-    code = (symbols[:-2] << np.uint32(16)) | (symbols[1:-1] << np.uint32(8)) | symbols[2:]
+    earlier, before = symbols[:-2].copy(), symbols[1:-1].copy()
+    rows = rows[rows < len(data)]
+    before[rows] = earlier[rows] = 0
+    earlier[rows[rows + 1 < len(data)] + 1] = 0
+    code = (earlier << np.uint32(16)) | (before << np.uint32(8)) | symbols[2:]
     return (code * np.uint32(2654435761)) >> np.uint32(16)
 
 
@@ -80,28 +84,31 @@ def mixture(likely: np.ndarray, firsts: np.ndarray, allowed: np.ndarray, rounds:
     return shares, np.add.reduceat(reached, firsts)
 
 
-def choose(words: np.ndarray, firsts: np.ndarray, most: int, rounds: int = 5) -> np.ndarray:
+def choose(words: np.ndarray, firsts: np.ndarray, rounds: int = 5) -> np.ndarray:
     """Shares of the languages of each text, zero for those outside the chosen set.
 
-    ``words`` has each word's log likelihood by language.  Sets of one language up to ``most``
-    compete; each further language must gain more than half the logarithm of the number of words.
+    ``words`` has each word's log likelihood by language.  Sets of all sizes compete; each further
+    language must gain more than half the logarithm of the number of words.  A text is settled once
+    even all languages together would not make up for one more.
     """
     likely = np.exp(np.maximum(words - words.max(axis=1, keepdims=True), -30))
     sizes = np.diff(firsts, append=len(words))
-    shares, _ = mixture(likely, firsts, np.ones((len(firsts), words.shape[1])), rounds)
+    shares, most = mixture(likely, firsts, np.ones((len(firsts), words.shape[1])), 2 * rounds)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    best, value = None, None
-    for size in range(1, min(most, words.shape[1]) + 1):
-        fitted, reached = mixture(likely, firsts, (rank < size).astype(float), rounds if size > 1 else 1)
-        reached = reached - (size - 1) * (1 + 0.5 * np.log(sizes))
-        if best is None:
-            best, value = fitted, reached
-        else:
-            best, value = np.where((reached > value)[:, None], fitted, best), np.maximum(reached, value)
+    best, value = mixture(likely, firsts, (rank < 1).astype(float), 1)
+    for size in range(2, words.shape[1] + 1):
+        cost = (size - 1) * (1 + 0.5 * np.log(sizes))
+        open_ = np.flatnonzero(most - cost > value)
+        if not len(open_):
+            break
+        held = np.isin(np.repeat(np.arange(len(sizes)), sizes), open_)
+        fitted, reached = mixture(likely[held], np.cumsum(sizes[open_]) - sizes[open_], (rank[open_] < size).astype(float), rounds)
+        better = reached - cost[open_] > value[open_]
+        best[open_[better]], value[open_[better]] = fitted[better], (reached - cost[open_])[better]
     return best
 
 
-def predict(langs: list[str], table: np.ndarray, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def predict(langs: list[str], table: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in hashing.pieces(batches, hashing.SLICE_BYTES):
             shares = np.zeros((len(batch), len(langs)))
@@ -110,10 +117,11 @@ def predict(langs: list[str], table: np.ndarray, most: int) -> Callable[[Iterato
             edges[offsets] = True
             starts = np.flatnonzero(inside & (edges[:-1] | ~np.concatenate(([False], inside[:-1]))))
             if len(starts) and langs:
-                likely = np.add.reduceat(table[trigrams(data)], starts, axis=0)
+                cuts = np.union1d(starts, offsets[:-1][np.diff(offsets) > 0])  # no word reaches into the next text
+                likely = np.add.reduceat(table[trigrams(data, offsets[:-1])], cuts, axis=0)[np.isin(cuts, starts)]
                 firsts = np.searchsorted(starts, offsets)
                 filled = np.flatnonzero(np.diff(firsts))
-                shares[filled] = choose(likely, firsts[filled], most)
+                shares[filled] = choose(likely, firsts[filled])
             order = np.argsort(-shares, axis=1, kind="stable")
             letters = batch["letters"].to_pylist()
             found = [[langs[k] for k in row if s[k] > 0] if ok else [] for row, s, ok in zip(order, shares, letters)]
@@ -132,20 +140,20 @@ def has_letter(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).rlike(r"\p{L}")
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, most: int = 3) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Predict the languages of every text in ``docs`` from the labelled documents.
 
     ``docs`` needs doc_id and text, ``labelled`` doc_id, text and lang; other columns are ignored
     and no label is read for a prediction.  Returns doc_id, lang_pred (the language of most
-    words), score (its share of the words, 0 to 1) and languages (all languages of the chosen set,
-    at most ``most``, with their shares).  A text that is null or has no letter gets ``und``, score
+    words), score (its share of the words, 0 to 1) and languages (all languages of the chosen set
+    with their shares).  A text that is null or has no letter gets ``und``, score
     0 and no languages.  Where nothing is labelled, other texts get a null lang_pred.
     """
     langs, table = learn(labelled)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         has_letter("text").alias("letters"))
-    return texts.mapInArrow(predict(langs, table, most), "doc_id long, lang_pred string, score double, "
-                                                         "languages array<struct<lang: string, share: double>>")
+    return texts.mapInArrow(predict(langs, table), "doc_id long, lang_pred string, score double, "
+                                                   "languages array<struct<lang: string, share: double>>")
 
 
 def language_report(spark: SparkSession, base: str) -> DataFrame:

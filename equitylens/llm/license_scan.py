@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitylens.llm.license_texts import HEADERS, known_texts
+from equitylens.llm.near_copies import few_rows
 
 #: Spellings that count as the same, replaced in this order on both sides of a comparison.
 SPELLINGS = [("licence", "license"), ("isation", "ization"), ("ising", "izing"), ("ised", "ized"), ("ise", "ize"), ("acknowledgement", "acknowledgment"),
@@ -40,27 +41,29 @@ def find_licenses(docs: DataFrame, known: DataFrame, headers: DataFrame | None =
     them).  Texts are compared after normalising case, punctuation, copyright
     lines and equivalent spellings.  Returns one row for each row given: doc_id, licenses (distinct
     identifiers, sorted), whole_text (the text as a whole is a licence) and n_lines (lines that are
-    one).  A text that is null or has no words matches nothing.
+    one).  A text that is null or has no words matches nothing.  Rows that share a doc_id, or have none, each
+    get what their own text states.
     """
     joined = lambda lines: F.array_join(lines, " ")
     passages = [] if headers is None else [r[0] for r in headers.select(joined(normalised_lines(F.col("text")))).distinct().collect()]
     known = known.select("license", "text") if headers is None else known.select("license", "text").union(headers.select("license", "text"))
     digests = (known.select("license", F.sha2(joined(normalised_lines(F.col("text"))), 256).alias("digest"))
                .filter(F.col("digest") != F.sha2(F.lit(""), 256)).groupBy("digest").agg(F.sort_array(F.collect_set("license")).alias("licenses")))
-    lines = docs.select("doc_id", normalised_lines(F.coalesce("text", F.lit(""))).alias("lines")).select("doc_id", "lines", joined("lines").alias("words"))
+    lines = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", normalised_lines(F.coalesce("text", F.lit(""))).alias("lines"))
+    lines = lines.select("row", "doc_id", "lines", joined("lines").alias("words"))
     unit = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("text"))
     units = [F.array(unit(WHOLE, F.col("words"))), F.transform("lines", lambda line: unit(LINE, line))]
     if passages:
         stated = [F.when(F.contains(F.concat(F.lit(" "), "words", F.lit(" ")), F.lit(f" {x} ")), F.lit(x)) for x in passages]
         units.append(F.transform(F.array_compact(F.array(*stated)), lambda x: unit(HEADER, x)))
     every = lambda licenses: F.array_sort(F.array_distinct(F.flatten(F.collect_set(licenses))))
-    found = (lines.select("doc_id", F.inline(F.concat(*units))).select("doc_id", "kind", F.sha2("text", 256).alias("digest"))
-             .join(digests, "digest").groupBy("doc_id").agg(
-                 F.when(F.max("kind") == WHOLE, every(F.when(F.col("kind") != HEADER, F.col("licenses")))).otherwise(every(F.col("licenses"))).alias("licenses"),
-                 (F.max("kind") == WHOLE).alias("whole_text"), F.count_if(F.col("kind") == LINE).alias("n_lines")))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
-        F.coalesce("whole_text", F.lit(False)).alias("whole_text"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+    # Every row has a whole text, so each is grouped with what was found in it and none is lost.
+    found = lines.select("row", "doc_id", F.inline(F.concat(*units))).select("row", "doc_id", "kind", F.sha2("text", 256).alias("digest"))
+    found = found.join(few_rows(digests), "digest", "left").withColumn("kind", F.when(F.col("licenses").isNotNull(), F.col("kind")))
+    whole = F.coalesce(F.max("kind") == WHOLE, F.lit(False))
+    return found.groupBy("row", "doc_id").agg(
+        F.when(whole, every(F.when(F.col("kind") != HEADER, F.col("licenses")))).otherwise(every(F.col("licenses"))).alias("licenses"),
+        whole.alias("whole_text"), F.count_if(F.col("kind") == LINE).alias("n_lines")).drop("row")
 
 
 def license_report(spark: SparkSession, base: str) -> DataFrame:

@@ -137,13 +137,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 2:
         raise ValueError("a window has two words or more")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    parts = hashing.parts_for(docs)
     known = docs.filter("doc_id is not null")
 
     def grouped(rows: DataFrame, judge: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
-        found = rows.groupBy("part").applyInArrow(lambda part: judge(part, parts), hashing.POSTINGS_SCHEMA)
-        return found.groupBy("part").applyInArrow(hashing.per_doc, "doc_id long, found binary")
+        found = hashing.by_part(rows, parts).applyInArrow(lambda part: judge(part, parts), hashing.POSTINGS_SCHEMA)
+        return hashing.by_part(found, parts).applyInArrow(hashing.per_doc, "doc_id long, found binary")
 
     hits = grouped(known.mapInArrow(block_postings(window, parts), hashing.POSTINGS_SCHEMA), anchor_hits)
     near = docs.join(hits, "doc_id", "left")

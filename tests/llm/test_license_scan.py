@@ -1,8 +1,11 @@
 """Licence look-up on spelling variants, and on the notices that the sample documents end with."""
 
+import hashlib
 import re
 import textwrap
 
+import regex
+
 from equitylens.llm import license_scan
 from equitylens.llm.license_texts import BSD_3, HEADERS, ISC, LONG_TEXTS, MIT, known_texts
 
@@ -61,3 +64,34 @@ def test_long_texts_and_file_headers(spark):
     docs = spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = sorted(license_scan.find_licenses(docs, known, headers).collect())
     assert [(r.licenses, r.whole_text) for r in rows] == [t[1:] for t in texts]
+
+
+def test_rows_keep_their_own_licences(spark):
+    """Rows without doc_id and rows that share one are told apart."""
+    known = spark.createDataFrame(known_texts(), "license string, text string")
+    rows = [(None, MIT), (None, "prose"), (7, MIT), (7, ISC), (7, "prose\nReleased under the MIT License"), (8, "prose")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((str(r.doc_id), r.licenses, r.whole_text, r.n_lines) for r in license_scan.find_licenses(docs, known).collect())
+    assert got == [("7", ["ISC"], True, 0), ("7", ["MIT"], False, 1), ("7", ["MIT"], True, 0), ("8", [], False, 0), ("None", [], False, 0), ("None", ["MIT"], True, 0)]
+
+
+def plain_lines(text):
+    text = regex.sub(r"[^\p{L}\p{N}\n©]+", " ", (text or "").lower())
+    for other, usual in license_scan.SPELLINGS:
+        text = text.replace(other, usual)
+    lines = [line.strip(" ") for line in text.split("\n")]
+    return [line for line in lines if line and not re.search(license_scan.COPYRIGHT_LINE, line)]
+
+
+def test_equals_a_plain_look_up(spark, data_root):
+    base, digests = f"{data_root}/odd", {}
+    for name, text in [*known_texts(), *HEADERS]:
+        digests.setdefault(hashlib.sha256(" ".join(plain_lines(text)).encode()).digest(), set()).add(name)
+    find = lambda text: digests.get(hashlib.sha256(text.encode()).digest(), set()) if text else set()
+    want = []
+    for r in spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").collect():
+        lines = plain_lines(r.text)
+        whole, single = find(" ".join(lines)), [found for line in lines if (found := find(line))]
+        stated = [find(x) for _, text in HEADERS if f" {(x := ' '.join(plain_lines(text)))} " in f" {' '.join(lines)} "]
+        want.append((r.doc_id, sorted(set().union(whole, *single, *([] if whole else stated))), bool(whole), len(single)))
+    assert sorted(map(tuple, license_scan.license_report(spark, base).collect())) == sorted(want)
