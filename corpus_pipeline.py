@@ -2,8 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; its result is stored as Parquet and
 read again as the next stage's documents.  All stages but the last return the columns they were
-given.  Documents are matched by doc_id, which should be unique; a row without one passes all
-filters unchanged.  Texts may be null or empty, and a table may have no rows.
+given.  Documents are matched by doc_id, which should be unique: rows that share one go only if every one
+of them is rejected, and a row without doc_id passes all filters unchanged.  Texts may be null or empty,
+and a table may have no rows.
 """
 
 from __future__ import annotations
@@ -15,23 +16,34 @@ from equitylens.llm import exact_copies, languages, near_copies, packing, passag
 from equitylens.sources.storage import job_dir
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select(F.col("doc_id")), "doc_id", "left_anti").select(docs.columns)
+#: Languages to train on; texts in any other one go.
+LANGUAGES = ("de", "en", "es", "fr")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: those that are null or have no letter."""
-    return without(docs, languages.identify_languages(docs, docs).filter("lang_pred = 'und'"))
+def without(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
+    """The documents but for those whose verdict, a condition on a row with their doc_id, is to reject them."""
+    gone = verdicts.groupBy("doc_id").agg(F.bool_and(F.expr(rejected)).alias("gone")).filter("gone")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are mostly in a language not wanted, or in none: null, or without a letter.
+
+    The languages are learned from the documents' own labels.  Without any label, all texts with a letter stay.
+    """
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
+    wanted = ", ".join(f"'{lang}'" for lang in LANGUAGES)
+    return without(docs, languages.identify_languages(docs, labelled), f"lang_pred IS NOT NULL AND lang_pred NOT IN ({wanted})")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the largest doc_id."""
-    return without(docs, exact_copies.find_exact_copies(docs).filter("not kept"))
+    return without(docs, exact_copies.find_exact_copies(docs), "NOT kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the document with the smallest doc_id."""
-    return without(docs, near_copies.find_near_copies(docs).filter("component_id <> doc_id"))
+    return without(docs, near_copies.find_near_copies(docs), "component_id <> doc_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +66,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_wanted_languages),
     ("exact_dedup", drop_exact_copies),
     ("near_dedup", drop_near_copies),
     ("passage_dedup", cut_repeated_passages),
