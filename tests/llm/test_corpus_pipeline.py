@@ -22,6 +22,22 @@ def test_stages(spark):
     assert {r.doc_id for r in packed} == left[3]
 
 
+def test_unwanted_languages_and_missing_labels(spark):
+    # Sentences made up for the test.
+    texts = {"en": "the quick brown fox jumps over the lazy dog and then the other one ", "it": "la volpe veloce salta sopra il cane pigro e poi anche sopra un altro "}
+    rows = [(k, text * n, lang) for k, (lang, text, n) in enumerate((lang, text, n) for lang, text in texts.items() for n in (3, 5, 9))] + [(9, "12 !", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda docs: {r.doc_id for r in corpus_pipeline.keep_wanted_languages(spark, docs, "").collect()}
+    assert kept(docs) == {0, 1, 2} and kept(docs.drop("lang")) == {0, 1, 2, 3, 4, 5}
+
+
+def test_repeated_ids_lose_no_text(spark):
+    """Two rows share an id; one is a copy, the other is like nothing else."""
+    docs = spark.createDataFrame([(1, "some words that come twice"), (2, "some words that come twice"), (1, "a text of its own")], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert {r.text for r in stage(spark, docs, "").collect()} == {"some words that come twice", "a text of its own"}
+
+
 def test_empty_table_and_run(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
