@@ -10,15 +10,12 @@ a hash costs its own eight bytes and a small share of a row in the shuffle inste
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from equitylens.functions.shipping import ship_by_value
 
@@ -27,8 +24,6 @@ ship_by_value(sys.modules[__name__])
 BYTE_STEP = np.uint64(0x9E3779B97F4A7C15)
 WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
 SLICE_BYTES = 1 << 20
-#: Text whose hashes one part of the hash space may hold.
-PART_BYTES = 1 << 26
 POSTINGS_SCHEMA = "part int, docs binary, counts binary, hashes binary"
 
 
@@ -119,18 +114,6 @@ def windows(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarra
     return window_sums(words, starts, starts + size, WORD_STEP), rows, positions
 
 
-def parts_for(docs: DataFrame) -> int:
-    """Into how many parts the hashes of all texts are dealt: as many as shuffles have, and more for large corpora."""
-    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(held / PART_BYTES))
-
-
-def by_part(rows: DataFrame, parts: int) -> GroupedData:
-    """Postings grouped by part, spread over as many tasks as there are parts."""
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartition(parts, "part") if parts > usual else rows).groupBy("part")
-
-
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 

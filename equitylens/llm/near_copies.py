@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from equitylens.functions.shipping import ship_by_value
 from equitylens.llm import hashing
 from equitylens.llm.components import connected_components
+from equitylens.llm.parts import by_part, parts_for
 from equitylens.sources.storage import shared_root
 
 ship_by_value(sys.modules[__name__])
@@ -262,14 +263,14 @@ def find_near_copies(docs: DataFrame, percent: int = 75, size: int = 5) -> DataF
     """
     shared_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = hashing.parts_for(docs)
+    parts = parts_for(docs)
     described = docs.mapInArrow(describe_sets(size), "doc_id long, n long, key_a long, key_b long").checkpoint()
     known = described.filter("doc_id is not null and n > 0")
     alike = known.groupBy("n", "key_a", "key_b").agg(F.min("doc_id").alias("first"))
     sizes = alike.select(F.col("first").alias("doc_id"), "n").mapInArrow(set_sizes(parts), hashing.POSTINGS_SCHEMA)
     places = docs.filter("doc_id is not null").mapInArrow(shingle_postings(size, parts), hashing.POSTINGS_SCHEMA)
-    shared = hashing.by_part(places, parts).applyInArrow(shared_shingles(parts), hashing.POSTINGS_SCHEMA)
-    sets = hashing.by_part(shared.union(sizes), parts).applyInArrow(promising_sets(percent), "doc_id long, n long, tokens binary, topic long")
+    shared = by_part(places, parts).applyInArrow(shared_shingles(parts), hashing.POSTINGS_SCHEMA)
+    sets = by_part(shared.union(sizes), parts).applyInArrow(promising_sets(percent), "doc_id long, n long, tokens binary, topic long")
     linked = link_sets(sets, percent).withColumnRenamed("vertex", "first")
     classes = alike.join(linked, "first", "left").select("n", "key_a", "key_b", F.coalesce("component", "first").alias("component_id"))
     return described.join(classes, ["n", "key_a", "key_b"], "left").select(

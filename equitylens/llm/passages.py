@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from equitylens.functions.shipping import ship_by_value
 from equitylens.llm import hashing
+from equitylens.llm.parts import by_part, parts_for
 
 ship_by_value(sys.modules[__name__])
 
@@ -138,12 +139,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 2:
         raise ValueError("a window has two words or more")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = hashing.parts_for(docs)
+    parts = parts_for(docs)
     known = docs.filter("doc_id is not null")
 
     def grouped(rows: DataFrame, judge: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
-        found = hashing.by_part(rows, parts).applyInArrow(lambda part: judge(part, parts), hashing.POSTINGS_SCHEMA)
-        return hashing.by_part(found, parts).applyInArrow(hashing.per_doc, "doc_id long, found binary")
+        found = by_part(rows, parts).applyInArrow(lambda part: judge(part, parts), hashing.POSTINGS_SCHEMA)
+        return by_part(found, parts).applyInArrow(hashing.per_doc, "doc_id long, found binary")
 
     hits = grouped(known.mapInArrow(block_postings(window, parts), hashing.POSTINGS_SCHEMA), anchor_hits)
     near = docs.join(hits, "doc_id", "left")
