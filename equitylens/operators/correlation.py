@@ -6,22 +6,24 @@ Pearson correlation for each factor.
 ``cross_asset_correlation`` needs pairwise-complete statistics for every
 pair of watch-list members.  Emitting one row per pair and date would
 square the fact table, so the pair sums are computed as blocked matrix
-products instead: the members of a list are hashed into blocks of at most a
-few hundred symbols, every (list, block, block, date chunk) cell is one group that
-multiplies two dense masked matrices with NumPy, and the partial sums are
-added up across chunks by a grouped aggregation.  Work per task is bounded
-by ``block_size * chunk_days``; a watch list of thousands of members only
-adds tasks.  Blocks are formed within each list, so no pair is computed
-that no list asks for, and a list of a few symbols is a single block.
+products instead: each symbol's series is packed into one row, the members
+of a list are hashed into blocks, and every (list, block, block) cell is one
+group that multiplies two dense masked matrices with NumPy.  A group holds
+all dates of its symbols, so its sums are final and leave it a few rows of
+the matrix at a time; no pair is ever shuffled.  What is shuffled are the
+series, once for each block of their list.  Blocks are formed within each
+list, so no pair is computed that no list asks for, and a list of a few
+symbols is a single block.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equitylens.functions.columns import clamp_unit, guarded_corr
@@ -44,48 +46,76 @@ def macro_correlation(joined: DataFrame) -> DataFrame:
 
 
 PAIR_STATS_SCHEMA = "list_id long, symbol_a string, symbol_b string, n long, sa double, sb double, saa double, sbb double, sab double"
-
-
-def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+#: Pairs that leave a group at a time.
+PAIRS_SENT = 1 << 17
+#: Blocks of a list that would fit into fewer, so that its pairs spread over several tasks.
+SPREAD_BLOCKS, SPREAD_SIZE = 8, 256
+
+
+def _series_matrix(batches: list[pa.RecordBatch]) -> np.ndarray:
+    """Symbols by dates: each return less the mean of its symbol, NaN where there is none."""
+    days = np.concatenate([b["days"].flatten().to_numpy(zero_copy_only=False) for b in batches])
+    values = np.concatenate([b["x"].flatten().to_numpy(zero_copy_only=False) for b in batches])
+    sizes = np.concatenate([b["days"].value_lengths().to_numpy(zero_copy_only=False) for b in batches])
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    means = np.bincount(row, values, len(sizes)) / np.maximum(sizes, 1)
+    dates, at = np.unique(days, return_inverse=True)
+    matrix = np.full((len(sizes), len(dates)), np.nan)
+    matrix[row, at] = values - means[row]
+    return matrix
+
+
+def _block_pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Masked Gram sums between two symbol blocks of one list; pairs that share no date count 0."""
-    bi, bj = int(pdf["pair_i"].iloc[0]), int(pdf["pair_j"].iloc[0])
-    wide = pdf.pivot(index="date", columns="symbol", values="x")
-    blk = pdf.drop_duplicates("symbol").set_index("symbol")["blk"]
-    a_syms = [s for s in wide.columns if blk[s] == bi]
-    b_syms = [s for s in wide.columns if blk[s] == bj]
-    xa, xb = wide[a_syms].to_numpy(dtype=float), wide[b_syms].to_numpy(dtype=float)
-    fa, fb = (~np.isnan(xa)).astype(float), (~np.isnan(xb)).astype(float)
-    xa, xb = np.nan_to_num(xa), np.nan_to_num(xb)
-    sums = {"n": fa.T @ fb, "sa": xa.T @ fb, "sb": fa.T @ xb, "saa": (xa * xa).T @ fb, "sbb": fa.T @ (xb * xb), "sab": xa.T @ xb}
-    res = pd.DataFrame({"list_id": pdf["list_id"].iloc[0], "symbol_a": np.repeat(np.array(a_syms, dtype=object), len(b_syms)),
-                        "symbol_b": np.tile(np.array(b_syms, dtype=object), len(a_syms)), **{k: m.reshape(-1) for k, m in sums.items()}})
-    res["n"] = res["n"].round().astype("int64")
-    if bi != bj:
-        mirror = res.rename(columns={"symbol_a": "symbol_b", "symbol_b": "symbol_a", "sa": "sb", "sb": "sa", "saa": "sbb", "sbb": "saa"})
-        res = pd.concat([res, mirror[res.columns]], ignore_index=True)
-    return res
-
-
-def pairwise_return_stats(returns: DataFrame, members: DataFrame, block_size: int = 256, chunk_days: int = 366) -> DataFrame:
+    held = list(batches)
+    list_id, bi, bj = (held[0][c][0].as_py() for c in ("list_id", "pair_i", "pair_j"))
+    blk = np.concatenate([b["blk"].to_numpy() for b in held])
+    symbols = pa.concat_arrays([b["symbol"] for b in held])
+    matrix = _series_matrix(held)
+    del held
+    rows_a, rows_b = np.flatnonzero(blk == bi), np.flatnonzero(blk == bj)
+    if not len(rows_a) or not len(rows_b):
+        return
+    xb = matrix[rows_b]
+    fb = (~np.isnan(xb)).astype(float)
+    xb = np.nan_to_num(xb)
+    xbb = xb * xb
+    step = max(1, PAIRS_SENT // len(rows_b))
+    for at in range(0, len(rows_a), step):
+        rows = rows_a[at:at + step]
+        xa = matrix[rows]
+        fa = (~np.isnan(xa)).astype(float)
+        xa = np.nan_to_num(xa)
+        sums = {"n": np.rint(fa @ fb.T).astype(np.int64), "sa": xa @ fb.T, "sb": fa @ xb.T, "saa": (xa * xa) @ fb.T, "sbb": fa @ xbb.T, "sab": xa @ xb.T}
+        pairs = {"list_id": np.full(len(rows) * len(rows_b), list_id), "symbol_a": symbols.take(pa.array(np.repeat(rows, len(rows_b)))),
+                 "symbol_b": symbols.take(pa.array(np.tile(rows_b, len(rows)))), **{k: m.reshape(-1) for k, m in sums.items()}}
+        yield pa.RecordBatch.from_pydict(pairs)
+        if bi != bj:
+            mirrored = {"symbol_a": "symbol_b", "symbol_b": "symbol_a", "sa": "sb", "sb": "sa", "saa": "sbb", "sbb": "saa"}
+            yield pa.RecordBatch.from_pydict({c: pairs[mirrored.get(c, c)] for c in pairs})
+
+
+def pairwise_return_stats(returns: DataFrame, members: DataFrame, block_size: int = 2048) -> DataFrame:
     """Pairwise-complete sums of (centred) returns for every ordered pair of members of a list.
 
     Returns are centred by each symbol's overall mean first, which leaves
     correlations unchanged and keeps the raw-moment formula well conditioned.
+    Blocks hold about ``block_size`` symbols at most.
     """
-    # A list with few members takes as many more days at a time.
     size = F.count(F.lit(1))
-    sizes = members.groupBy("list_id").agg(F.ceil(size / block_size).cast("int").alias("blocks"),
-                                           (chunk_days * F.greatest(F.floor(block_size / size), F.lit(1))).alias("days"))
+    spread = F.least(F.lit(SPREAD_BLOCKS), F.ceil(size / SPREAD_SIZE))
+    sizes = members.groupBy("list_id").agg(F.greatest(F.ceil(size / block_size), spread).cast("int").alias("blocks"))
     placed = members.join(sizes, "list_id").withColumn("blk", F.pmod(F.xxhash64("symbol"), F.col("blocks")).cast("int"))
-    centred = returns.filter(F.col("log_return").isNotNull()).select(
-        "symbol", "date", (F.col("log_return") - F.avg("log_return").over(Window.partitionBy("symbol"))).alias("x"))
-    rows = placed.join(centred, "symbol").withColumn("chunk", F.floor(F.unix_date("date") / F.col("days")).cast("int"))
-    # One more chunk holds every member without a value, so that pairs that share no date are found too.
-    every = placed.select("*", F.lit("1970-01-01").cast("date").alias("date"), F.lit(None).cast("double").alias("x"), F.lit(None).cast("int").alias("chunk"))
-    replicated = rows.unionByName(every).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "list_id", "symbol", "date", "x", "blk", "chunk", F.least("blk", "other").alias("pair_i"), F.greatest("blk", "other").alias("pair_j"))
-    partial = replicated.groupBy("list_id", "pair_i", "pair_j", "chunk").applyInPandas(_block_pair_sums, PAIR_STATS_SCHEMA)
-    return partial.groupBy("list_id", "symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    series = returns.filter(F.col("log_return").isNotNull()).groupBy("symbol").agg(
+        F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col("log_return").alias("x"))).alias("s")).select(
+        "symbol", F.col("s.day").alias("days"), F.col("s.x").alias("x"))
+    # A member without a value has an empty series, so that pairs that share no date are found too.
+    rows = placed.join(series, "symbol", "left").select(
+        "list_id", "symbol", "blk", "blocks", F.coalesce("days", F.array().cast("array<int>")).alias("days"),
+        F.coalesce("x", F.array().cast("array<double>")).alias("x"))
+    copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "list_id", F.least("blk", "other").alias("pair_i"), F.greatest("blk", "other").alias("pair_j"), "symbol", "blk", "days", "x")
+    return copies.groupBy("list_id", "pair_i", "pair_j").applyInArrow(_block_pair_sums, PAIR_STATS_SCHEMA)
 
 
 def pair_correlation(stats: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
@@ -103,11 +133,10 @@ def pair_correlation(stats: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
     return stats.select("list_id", "symbol_a", "symbol_b", F.when(ok, r).alias("correlation"), F.col("n").alias("n_dates"))
 
 
-def cross_asset_correlation(members: DataFrame, returns: DataFrame, block_size: int = 256,
-                            chunk_days: int = 366) -> DataFrame:
+def cross_asset_correlation(members: DataFrame, returns: DataFrame, block_size: int = 2048) -> DataFrame:
     """Correlation matrix per watch list over pairwise-complete dates, both orders and the diagonal."""
     having = members.join(returns.select("symbol").distinct(), "symbol", "left_semi").select("list_id", "symbol")
-    return pair_correlation(pairwise_return_stats(returns, having, block_size, chunk_days))
+    return pair_correlation(pairwise_return_stats(returns, having, block_size))
 
 
 MACRO_CORRELATION_SQL = with_clean(factor_correlation_sql("macro_joined", "symbol", "log_return"),

@@ -94,3 +94,12 @@ def test_only_listed_pairs_are_correlated(spark):
         assert len(pairs) == 4 + 9 and pairs[2, "B", "D"] == 0 and pairs[2, "D", "D"] == 1 and pairs[1, "A", "B"] == 6
         found = {(r.list_id, r.symbol_a, r.symbol_b): r for r in correlation.cross_asset_correlation(members, returns, block_size=size).collect()}
         assert found.keys() == pairs.keys() and found[2, "B", "D"].correlation is None and found[1, "A", "A"].correlation == 1.0
+
+
+def test_pairs_are_final_where_they_are_computed(spark):
+    """What is shuffled before the matrix products are series; behind them nothing is, as pairs grow with the square of a list."""
+    returns = spark.createDataFrame([("2022-01-03", "A", 0.1)], "date string, symbol string, log_return double").withColumn("date", F.to_date("date"))
+    members = spark.createDataFrame([(1, "A")], "list_id long, symbol string")
+    plan = correlation.cross_asset_correlation(members, returns)._jdf.queryExecution().sparkPlan().toString()
+    top = plan[:plan.index("FlatMapGroupsInArrow")]
+    assert "Aggregate" not in top and "Join" not in top and "Window" not in top
