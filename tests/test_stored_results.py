@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from equitylens.operators import correlation
+from equitylens.operators import correlation, panel
 from equitylens.plans import jobs, research
 from equitylens.sources import ingest, tables
 from equitylens.sources.storage import job_dir
@@ -103,3 +103,11 @@ def test_pairs_are_final_where_they_are_computed(spark):
     plan = correlation.cross_asset_correlation(members, returns)._jdf.queryExecution().sparkPlan().toString()
     top = plan[:plan.index("FlatMapGroupsInArrow")]
     assert "Aggregate" not in top and "Join" not in top and "Window" not in top
+
+
+def test_wide_rows_are_not_shuffled(spark):
+    long = spark.createDataFrame([("2022-01-03", "A", 1.0), ("2022-01-03", "B", 2.0)], "date string, symbol string, v double")
+    wide = panel.pivot_panel(long, "v", ["A", "B"])
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(date") == plan.count("Exchange ") == 1
+    assert [tuple(r) for r in wide.collect()] == [("2022-01-03", 1.0, 2.0)]
