@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equitylens.operators import correlation, panel
 from equitylens.plans import jobs, research
-from equitylens.sources import ingest, tables
+from equitylens.sources import csv_io, ingest, tables
 from equitylens.sources.storage import job_dir
 
 
@@ -111,3 +111,9 @@ def test_wide_rows_are_not_shuffled(spark):
     plan = wide._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(date") == plan.count("Exchange ") == 1
     assert [tuple(r) for r in wide.collect()] == [("2022-01-03", 1.0, 2.0)]
+
+
+def test_rows_of_very_wide_files_are_counted(spark, tmp_path):
+    lines = [["date", *[f"S{i}" for i in range(20500)]]] + [["2022-01-03"] + ["1.5"] * 20500] * 2
+    (tmp_path / "panel.csv").write_text("".join(",".join(x) + "\n" for x in lines))
+    assert csv_io.count_csv_rows(spark, str(tmp_path), 20501).first()[0] == 2
