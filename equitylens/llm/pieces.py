@@ -11,6 +11,7 @@ import os
 import re
 import sys
 from array import array
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ ship_by_value(sys.modules[__name__])
 BLANK = "▁"
 #: Rows encoded or decoded at a time.
 ROWS = 500
+#: Distinct words that are counted before they are sent off.
+COUNTED = 1 << 18
 
 
 class Vocabulary(NamedTuple):
@@ -97,10 +100,15 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS)
 
 
-def encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def word_pattern(vocabulary: Vocabulary) -> re.Pattern:
+    """What is segmented by itself: a word with the blanks before it."""
     # A piece with a blank behind another character could reach over words; then texts are searched whole.
     whole = any(BLANK in piece.lstrip(BLANK) for piece, _, _ in vocabulary.pieces)
-    words = re.compile("(?s).+" if whole else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+    return re.compile("(?s).+" if whole else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+
+
+def encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    words = word_pattern(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(vocabulary)
@@ -141,20 +149,56 @@ def with_scores(vocabulary: Vocabulary, scores: dict[int, float]) -> Vocabulary:
     return vocabulary._replace(pieces=[(piece, scores[number], number) for piece, _, number in vocabulary.pieces])
 
 
-def piece_scores(docs: DataFrame, model_file: str, sample: int = 5000, rounds: int = 1) -> dict[int, float]:
-    """The log probability of every piece, from how often it is used.
+def word_counter(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The words of all texts as ``encoder`` segments them, with how often each occurs."""
+    words = word_pattern(vocabulary)
+
+    def sent(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in runs(batches):
+            for text in batch["text"].to_pylist():
+                for part in (" " + text).split(BLANK):
+                    counts.update(words.findall(part.replace(" ", BLANK)))
+            if len(counts) > COUNTED:
+                yield sent(counts)
+                counts.clear()
+        yield sent(counts)
+
+    return run
+
+
+def piece_counter(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often each piece is used in words that occur ``n`` times."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter, used = Segmenter(vocabulary), np.zeros(vocabulary.size, np.int64)
+        for batch in batches:
+            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
+                for number in segmenter.ids(word):
+                    used[number] += n
+        found = np.flatnonzero(used)
+        yield pa.RecordBatch.from_pydict({"id": found.astype(np.int32), "n": used[found]})
+
+    return run
+
 
-    A sample of about ``sample`` texts, chosen by their hash, is split into as few pieces as possible; their
-    counts are the scores.  With more ``rounds`` it is split anew by them and counted again, which makes the
-    scores likelier but the texts a little longer.  Unused pieces count once.
+def piece_scores(docs: DataFrame, model_file: str, rounds: int = 1) -> dict[int, float]:
+    """The log probability of every piece, from how often it is used in all texts.
+
+    The texts are split into as few pieces as possible, whose counts are the scores.  With more ``rounds``
+    they are split anew by them and counted again, which makes the scores likelier but the texts a little
+    longer.  Each distinct word is split once, for all its places.  Unused pieces count once.
     """
-    vocabulary, texts = read_vocabulary(model_file), docs.filter("text IS NOT NULL").select("doc_id", "text")
-    share = min(1.0, sample / max(texts.count(), 1))
-    texts = texts.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20))
+    vocabulary = read_vocabulary(model_file)
+    words = (docs.filter("text IS NOT NULL").select("text").mapInArrow(word_counter(vocabulary), "word string, n long")
+             .groupBy("word").agg(F.sum("n").alias("n")))
     scores = {number: -1.0 for _, _, number in vocabulary.pieces}
     for _ in range(rounds):
-        used = encode_with(texts, with_scores(vocabulary, scores)).select(F.explode("ids").alias("id")).groupBy("id").count().collect()
-        counts = {number: 1 for number in scores} | {r["id"]: r["count"] + 1 for r in used if r["id"] in scores}
+        used = words.mapInArrow(piece_counter(with_scores(vocabulary, scores)), "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+        counts = {number: 1 for number in scores} | {r["id"]: r["n"] + 1 for r in used if r["id"] in scores}
         total = math.log(sum(counts.values()))
         scores = {number: math.log(n) - total for number, n in counts.items()}
     return scores

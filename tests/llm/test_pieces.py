@@ -58,3 +58,17 @@ def test_no_more_pieces_than_merging_needs(spark, data_root, tokenizer_dir):
     needed = pieces.encode_pieces(rows, file, scores).agg(F.sum(F.size("ids"))).first()[0]
     assert needed <= sum(map(len, own.encode([r.text for r in rows.collect()], num_threads=1)))
     assert pieces.piece_scores(docs.limit(0), file).keys() == scores.keys()
+
+
+def test_scores_count_the_pieces_of_every_text(spark, model):
+    # Made-up texts: many alike, and one word that a single text holds.
+    texts = ["the cat sat"] * 6000 + ["a zebra  ▁ sat", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = pieces.read_vocabulary(model)
+    used = {number: 1 for _, _, number in vocabulary.pieces}
+    fewest = pieces.encode_pieces(docs, model, {number: -1.0 for number in used})
+    for r in fewest.select(F.explode("ids").alias("id")).groupBy("id").count().collect():
+        if r["id"] in used:
+            used[r["id"]] += r["count"]
+    total = sum(used.values())
+    assert pieces.piece_scores(docs, model) == pytest.approx({number: math.log(n / total) for number, n in used.items()})
