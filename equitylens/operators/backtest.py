@@ -84,8 +84,10 @@ def price_models(prices: DataFrame, steps: int = 10, alpha: float = 0.3, train_f
     is_last = F.col("pos") == F.col("n")
     fit = F.struct("pos", is_last.alias("is_last"), is_fitted(p, d).alias("is_fitted"), "gram", "xty", "hist", "levels", "actuals")
     closes = F.sort_array(F.collect_list(F.struct("date", "close_price")))["close_price"]
-    per = frame.groupBy("symbol").agg(
-        F.collect_list(F.when(is_last | (is_origin(train_frac, horizon) & is_fitted(p, d)), fit)).alias("fits"), closes.alias("closes"),
+    # Only rows that a model is read from keep its moments: the aggregate sorts its input, and may spill it.
+    rows = frame.select("symbol", "date", "close_price", "before", F.when(is_last | (is_origin(train_frac, horizon) & is_fitted(p, d)), fit).alias("fit"))
+    per = rows.groupBy("symbol").agg(
+        F.collect_list("fit").alias("fits"), closes.alias("closes"),
         unit_root_sums("close_price", "before").alias("sums"))
     smoothed = F.aggregate(F.slice("closes", 2, F.size("closes")), F.col("closes")[0], lambda s, x: s * (1 - alpha) + x * alpha)
     per = per.select("symbol", F.struct(unit_root_statistic("sums").alias("test_stat"), smoothed.alias("smoothed"), F.element_at("closes", -1).alias("last_price")).alias("own"), "fits")
