@@ -29,14 +29,15 @@ ship_by_value(sys.modules[__name__])
 BLANK = "▁"
 #: Rows encoded or decoded at a time.
 ROWS = 500
-#: Distinct words that are counted before they are sent off.
-COUNTED = 1 << 18
+#: Distinct words that are counted before they are sent off, and words whose pieces are remembered.
+COUNTED = REMEMBERED = 1 << 18
 
 
 class Vocabulary(NamedTuple):
     pieces: list[tuple[str, float, int]]  # text, score, id
     bytes: list[int]  # ids of the 256 single bytes
     size: int
+    beaten: frozenset[int] = frozenset()  # ids of pieces that score below others which spell the same
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -62,29 +63,47 @@ class Segmenter:
 
         self.bytes = vocabulary.bytes
         self.spelled = min(score for _, score, _ in vocabulary.pieces) - 10
+        self.characters = {piece for piece, _, _ in vocabulary.pieces if len(piece) == 1}
         self.automaton = ahocorasick.Automaton()
         for piece, score, number in vocabulary.pieces:
-            self.automaton.add_word(piece, (len(piece), score, number))
+            if number not in vocabulary.beaten:
+                self.automaton.add_word(piece, (len(piece), score, number))
         self.automaton.make_automaton()
 
     def ids(self, text: str) -> list[int]:
-        n = len(text)
+        if not self.characters.issuperset(text):
+            return self.ids_with_bytes(text)
+        # Every character is a piece, which scores above its bytes. The last place stands for the start of the text.
+        best, back = [-math.inf] * len(text) + [0.0], [(0, 0.0, 0)] * len(text)
+        for last, piece in self.automaton.iter(text):
+            length, score, _ = piece
+            score += best[last - length]
+            if score > best[last]:
+                best[last], back[last] = score, piece
+        out, last = [], len(text) - 1
+        while last >= 0:
+            length, _, number = back[last]
+            out.append(number)
+            last -= length
+        out.reverse()
+        return out
+
+    def ids_with_bytes(self, text: str) -> list[int]:
+        n, spelled = len(text), self.spelled
         best, back = [0.0] + [-math.inf] * n, [(0, -1)] * (n + 1)
         at = 0  # positions up to here are settled
-
-        def spell(to: int) -> None:
-            nonlocal at
-            while at < to:
-                at += 1
-                if best[at - 1] + self.spelled > best[at]:
-                    best[at], back[at] = best[at - 1] + self.spelled, (at - 1, -1)
-
         for last, (length, score, number) in self.automaton.iter(text):
-            spell(last)
+            while at < last:
+                at += 1
+                if best[at - 1] + spelled > best[at]:
+                    best[at], back[at] = best[at - 1] + spelled, (at - 1, -1)
             start = last + 1 - length
             if best[start] + score > best[last + 1]:
                 best[last + 1], back[last + 1] = best[start] + score, (start, number)
-        spell(n)
+        while at < n:
+            at += 1
+            if best[at - 1] + spelled > best[at]:
+                best[at], back[at] = best[at - 1] + spelled, (at - 1, -1)
         out: list[int] = []
         while n:
             start, number = back[n]
@@ -112,7 +131,7 @@ def encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(vocabulary)
-        memo = Memo(lambda units: [array("i", segmenter.ids(u)).tobytes() for u in units])
+        memo = Memo(lambda units: [array("i", segmenter.ids(u)).tobytes() for u in units], REMEMBERED)
         own_blank = array("i", [vocabulary.bytes[b] for b in BLANK.encode()]).tobytes()
         for batch in runs(batches):
             rows: list[bytes | None] = []
@@ -131,6 +150,8 @@ def encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def decoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the text to rows with ids."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = [b""] * vocabulary.size
         for piece, _, number in vocabulary.pieces:
@@ -140,7 +161,7 @@ def decoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
         for batch in runs(batches):
             texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids)).decode(errors="replace")[1:]
                      for ids in (None if x is None else x.tolist() for x in batch["ids"].to_numpy(zero_copy_only=False))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return run
 
@@ -204,7 +225,14 @@ def piece_scores(docs: DataFrame, model_file: str, rounds: int = 1) -> dict[int,
     return scores
 
 
+def without_beaten(vocabulary: Vocabulary) -> Vocabulary:
+    """Marks the pieces that no best segmentation has, so that texts are not searched for them."""
+    segmenter = Segmenter(vocabulary)
+    return vocabulary._replace(beaten=frozenset(number for piece, _, number in vocabulary.pieces if segmenter.ids(piece) != [number]))
+
+
 def encode_with(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    vocabulary = without_beaten(vocabulary)
     return docs.select("doc_id", "text").mapInArrow(encoder(vocabulary), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
@@ -224,9 +252,15 @@ def encode_pieces(docs: DataFrame, model_file: str, scores: dict[int, float] | N
     return encode_with(docs, vocabulary if scores is None else with_scores(vocabulary, scores))
 
 
+def with_texts(encoded: DataFrame, model_file: str) -> DataFrame:
+    """doc_id and ids with the text decoded from them."""
+    key = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decoder(read_vocabulary(model_file)), f"doc_id {key}, ids array<int>, text string")
+
+
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """The texts that ``encode_pieces`` was given: doc_id and text. Null ids give a null text."""
-    return encoded.select("doc_id", "ids").mapInArrow(decoder(read_vocabulary(model_file)), f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")
+    return with_texts(encoded, model_file).select("doc_id", "text")
 
 
 def piece_report(spark: SparkSession, base: str) -> DataFrame:
@@ -234,7 +268,5 @@ def piece_report(spark: SparkSession, base: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{base}/documents.parquet")
     encoded = encode_pieces(docs, model, piece_scores(docs, model))
-    # The ids ride along in the key, so that both directions need one pass and no join.
-    keyed = encoded.select(F.struct("doc_id", "ids").alias("doc_id"), "ids")
-    decoded = keyed.mapInArrow(decoder(read_vocabulary(model)), "doc_id struct<doc_id: bigint, ids: array<int>>, text string")
-    return decoded.select("doc_id.doc_id", F.size("doc_id.ids").cast("long").alias("n_pieces"), "doc_id.ids", F.sha2("text", 256).alias("decoded_sha256"))
+    decoded = with_texts(encoded, model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
