@@ -27,6 +27,8 @@ ship_by_value(sys.modules[__name__])
 
 #: The character that stands for a blank inside pieces.
 BLANK = "▁"
+#: Latin letters, as a range of a pattern.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Rows encoded or decoded at a time.
 ROWS = 500
 #: Distinct words that are counted before they are sent off, and words whose pieces are remembered.
@@ -120,10 +122,13 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_pattern(vocabulary: Vocabulary) -> re.Pattern:
-    """What is segmented by itself: a word with the blanks before it."""
-    # A piece with a blank behind another character could reach over words; then texts are searched whole.
-    whole = any(BLANK in piece.lstrip(BLANK) for piece, _, _ in vocabulary.pieces)
-    return re.compile("(?s).+" if whole else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+    """What is segmented by itself: the smallest units that no piece reaches over.
+
+    Letters and other characters are kept apart if no piece joins them, as the same words then return with
+    any punctuation.  Otherwise a unit is a word with the blanks before it, or else the whole text.
+    """
+    units = (f"{BLANK}*[{LETTERS}]+|{BLANK}*[^{BLANK}{LETTERS}]+|{BLANK}+", f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+", "(?s).+")
+    return next(p for p in map(re.compile, units) if all(p.match(piece).end() == len(piece) for piece, _, _ in vocabulary.pieces))
 
 
 def encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

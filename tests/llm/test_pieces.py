@@ -31,6 +31,19 @@ def test_scores_are_the_best():
         assert sum(scores.get(i, segmenter.spelled) for i in segmenter.ids(text)) == pytest.approx(best[-1])
 
 
+def test_units_are_as_small_as_the_pieces_allow(model):
+    vocabulary = pieces.read_vocabulary(model)
+    text = "▁the▁cat,▁a▁cat.\nThe▁▁(cat)▁"
+    units = pieces.word_pattern(vocabulary).findall(text)
+    assert units == ["▁the", "▁cat", ",", "▁a", "▁cat", ".\n", "The", "▁▁(", "cat", ")", "▁"]
+    scored = vocabulary._replace(pieces=[(p, -1.0, number) for p, _, number in vocabulary.pieces])
+    segmenter = pieces.Segmenter(scored)
+    assert len(segmenter.ids(text)) == sum(len(segmenter.ids(unit)) for unit in units)
+    for joined, want in (("t,", ["▁cat,", "▁a"]), ("t▁a", ["▁cat,▁a"])):
+        with_more = vocabulary._replace(pieces=[*vocabulary.pieces, (joined, -1.0, vocabulary.size)])
+        assert pieces.word_pattern(with_more).findall("▁cat,▁a") == want
+
+
 def test_round_trip_of_odd_texts(spark, model):
     texts = [None, "", " ", "  a   b ", "▁", "a▁ ▁▁b", "日本語 😀 \x00\x01", "x" * 20000, "the cat " * 4000, "tab\tline\n\n é ﬁ"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
